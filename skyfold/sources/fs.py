@@ -37,5 +37,37 @@ def has_commit_marker(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, COMMIT_MARKER))
 
 
+def delete(spark: SparkSession, path: str) -> bool:
+    """Recursively delete ``path``; callers only pass paths they created in this run."""
+    fs, p = _fs(spark, path)
+    return bool(fs.delete(p, True))
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create (or replace) a file holding ``data``."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def copy_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy one file, making it appear at ``dst`` only once complete.
+
+    The copy is written under a hidden name (ignored by Spark's file sources)
+    and renamed into place, so a stream watching the folder never reads a
+    partial file.
+    """
+    fs_src, p_src = _fs(spark, src)
+    fs_dst, p_dst = _fs(spark, dst)
+    jvm = spark.sparkContext._jvm
+    hidden = jvm.org.apache.hadoop.fs.Path(p_dst.getParent(), "." + p_dst.getName() + ".tmp")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs_src, p_src, fs_dst, hidden, False, True, conf)
+    fs_dst.rename(hidden, p_dst)
+
+
 def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])

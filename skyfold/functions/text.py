@@ -7,14 +7,23 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, newlines, no-break spaces, ideographic
-# spaces...).  Spark's trim() only removes ASCII spaces, so a regex is used instead.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: U+0009-U+000D, U+0020,
+# U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+# Spark's one-argument trim() only removes ASCII spaces.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space.
+
+    ``btrim`` with an explicit character set is a plain scan from both ends,
+    far cheaper than a Unicode-aware regular expression.
+    """
+    return F.btrim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def null_if_missing(c: Column, tokens: Iterable[str]) -> Column:

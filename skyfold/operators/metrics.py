@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.dates import lenient_date
-from skyfold.operators.columns import dtype_of, join_on_keys, qcol
-from skyfold.operators.quantiles import DEFAULT_ACCURACY, percentile_columns
+from skyfold.operators.columns import dtype_of, qcol
+from skyfold.operators.quantiles import DEFAULT_ACCURACY, percentile_summary
 from skyfold.rules import DEFAULT_RULES, Rules
 
 
@@ -201,21 +201,25 @@ def numeric_summary_by_category(
     """Per category: rows, mean, median, min and max of ``value``; top N by mean.
 
     The median is exact by default (see ``skyfold.operators.quantiles``); with
-    ``exact=False`` it is a ``percentile_approx`` estimate.
+    ``exact=False`` it is a ``percentile_approx`` estimate.  The other columns,
+    the ranking and the cut are exact either way.
     """
-    v = qcol(value).cast("double")
-    base = df.select(qcol(category).alias(category), v.alias("_v"))
-    stats = base.groupBy(category).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg("_v").alias(f"avg_{value}"),
-        F.min("_v").alias(f"min_{value}"),
-        F.max("_v").alias(f"max_{value}"),
-    )
-    med = percentile_columns(base, [category], "_v", {f"median_{value}": 0.5}, exact=exact, accuracy=accuracy)
-    joined = join_on_keys(stats, med, [category], "left").select(
-        category, "n_rows", f"avg_{value}", f"median_{value}", f"min_{value}", f"max_{value}"
-    )
-    return ranked(joined, f"avg_{value}", [category], descending_nulls_first=True).limit(top_n)
+    base = df.select(qcol(category).alias(category), qcol(value).cast("double").alias("_x"))
+    summary = percentile_summary(
+        base,
+        [category],
+        "_x",
+        {f"median_{value}": 0.5},
+        extra={
+            "n_rows": F.count(F.lit(1)),
+            f"avg_{value}": F.avg("_x"),
+            f"min_{value}": F.min("_x"),
+            f"max_{value}": F.max("_x"),
+        },
+        exact=exact,
+        accuracy=accuracy,
+    ).select(category, "n_rows", f"avg_{value}", f"median_{value}", f"min_{value}", f"max_{value}")
+    return ranked(summary, f"avg_{value}", [category], descending_nulls_first=True).limit(top_n)
 
 
 def monthly_trend(df: DataFrame, date_col: str) -> DataFrame:

@@ -3,138 +3,149 @@
 Spark's exact ``percentile``/``median`` keeps a map of every distinct value of a
 group in one task; for a global aggregate over a fact table (ticket ids, say)
 that is every distinct value of the column in a single task.  This module gets
-the same exact, linearly interpolated answer in three distributed passes:
+the same exact, linearly interpolated answer in two distributed passes:
 
-1. Per group: the non-null count ``n`` and, with ``percentile_approx``, two values
-   that bracket each wanted rank.  The sketch guarantees a rank error of at most
+1. Per group, one aggregation: the non-null count ``n``, any other aggregates
+   the caller wants (min, mean, ...), and with ``percentile_approx`` two values
+   that bracket each wanted rank.  The sketch's rank error is at most
    ``n / accuracy``, so brackets at ``p -+ 3 / accuracy`` contain the exact rank.
+   The result has one row per group and is checkpointed.
 2. Each value is tagged below / inside / above its bracket and counted per
-   (group, percentile, tag, value).  Values outside the bracket collapse into two
-   counters, and repeated values inside collapse too, so the rows that survive
-   are about ``6 n / accuracy`` distinct values per group.
-3. A window over those few rows per group finds the values at ranks
-   ``floor(h) + 1`` and ``ceil(h) + 1`` with ``h = (n - 1) p`` and interpolates.
-
-All three passes use partial aggregation, so a hot group is pre-aggregated
-before any shuffle.  A bracket that misses its rank (which the sketch guarantee
-rules out) is detected and answered with Spark's exact ``percentile`` for that
-group alone, so the result is exact in every case.
+   (group, percentile, tag, value): values outside the bracket collapse into two
+   counters and repeated values inside collapse too, so about ``6 n / accuracy``
+   distinct values per group survive the partial aggregation.  A window over
+   those few rows finds the values at ranks ``floor(h) + 1`` and ``ceil(h) + 1``
+   with ``h = (n - 1) p`` and interpolates between them.
+
+A bracket that misses its rank (which the sketch guarantee rules out) is found
+by a check on the small checkpointed result and answered with Spark's exact
+``percentile`` for those groups alone, so the result is exact in every case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.operators.columns import join_on_keys
+from skyfold.session import shared_dir
 
 DEFAULT_ACCURACY = 100_000
 
 
-def exact_percentiles(
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate result to the shared folder (cuts lineage)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def percentile_summary(
     values: DataFrame,
     keys: Sequence[str],
     value: str,
-    probs: Sequence[float],
+    probs: Mapping[str, float],
+    *,
+    extra: Mapping[str, Column] | None = None,
+    exact: bool = True,
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """Exact percentiles of ``value`` per group, interpolated linearly.
+    """Per group of ``keys``: the ``extra`` aggregates and the named percentiles of ``value``.
 
-    ``values`` holds the group ``keys`` and a double column ``value``; nulls are
-    ignored.  Returns one row per group with values and per probability:
-    ``keys..., _p (index into probs), _q (the percentile)``.
+    Percentiles ignore nulls and are null for a group without values.  With
+    ``exact=False`` they are ``percentile_approx`` estimates (one pass).
     """
     keys = list(keys)
-    probs = [float(p) for p in probs]
-    margin = 3.0 / accuracy
-    data = values.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    extra = dict(extra or {})
+    names = list(probs)
+    ps = [float(probs[n]) for n in names]
+    src = values.withColumn("_v", F.col(value).cast("double"))
     if not keys:
-        data = data.withColumn("_g", F.lit(0))
-        keys_eff = ["_g"]
-    else:
-        keys_eff = keys
-
-    edges = []
-    for p in probs:
-        edges += [max(p - margin, 0.0), min(p + margin, 1.0)]
-    stats = data.groupBy(*keys_eff).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", edges, accuracy).alias("_e"),
-    )
-    per_prob = F.explode(
-        F.array(*[
-            F.struct(F.lit(i).alias("_p"), F.lit(p).alias("_pr"), F.col("_e")[2 * i].alias("_lo"),
-                     F.col("_e")[2 * i + 1].alias("_hi"))
-            for i, p in enumerate(probs)
-        ])
+        src = src.withColumn("_g", F.lit(0))
+    gkeys = keys or ["_g"]
+
+    if not exact:
+        stats = src.groupBy(*gkeys).agg(
+            *[c.alias(n) for n, c in extra.items()], F.percentile_approx("_v", ps, accuracy).alias("_e")
+        )
+        out = stats.select(*gkeys, *extra, *[F.col("_e")[i].alias(n) for i, n in enumerate(names)])
+        return out.drop("_g") if not keys else out
+
+    margin = 3.0 / accuracy
+    edges = [e for p in ps for e in (max(p - margin, 0.0), min(p + margin, 1.0))]
+    stats = _materialize(
+        src.groupBy(*gkeys).agg(
+            *[c.alias(n) for n, c in extra.items()],
+            F.count("_v").alias("_n"),
+            F.percentile_approx("_v", edges, accuracy).alias("_e"),
+        )
     )
-    bracket = stats.select(*keys_eff, "_n", per_prob.alias("_b")).select(*keys_eff, "_n", "_b.*")
+    per_prob = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_p"), F.lit(p).alias("_pr"),
+                 F.col("_e")[2 * i].alias("_lo"), F.col("_e")[2 * i + 1].alias("_hi"))
+        for i, p in enumerate(ps)
+    ]))
+    bracket = stats.where(F.col("_n") > 0).select(*gkeys, "_n", per_prob.alias("_b")).select(*gkeys, "_n", "_b.*")
     h = (F.col("_n") - 1).cast("double") * F.col("_pr")
     bracket = bracket.withColumns({
         "_r1": F.floor(h).cast("bigint") + 1,
         "_r2": F.ceil(h).cast("bigint") + 1,
         "_frac": h - F.floor(h),
-    })
+    }).drop("_n", "_pr")
+
+    data = src.where(F.col("_v").isNotNull()).select(*gkeys, "_v")
     # Without group keys the bracket has one row per percentile: a proven size
     # bound, so it is broadcast; per-group brackets are left to the planner.
-    tagged = join_on_keys(data, bracket, keys_eff, broadcast_right=not keys)
+    tagged = join_on_keys(data, bracket, gkeys, broadcast_right=not keys)
     side = F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
     counted = (
         tagged.withColumn("_s", side)
-        .groupBy(*keys_eff, "_p", "_r1", "_r2", "_frac", "_s", F.when(F.col("_s") == 0, F.col("_v")).alias("_x"))
+        .groupBy(*gkeys, "_p", "_r1", "_r2", "_frac", "_s", F.when(F.col("_s") == 0, F.col("_v")).alias("_x"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    w = Window.partitionBy(*keys_eff, "_p").orderBy("_s", "_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*gkeys, "_p").orderBy("_s", "_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("_cum", F.sum("_c").over(w))
 
-    def pick(rank: str):
-        # Smallest value whose cumulative count reaches the rank; carry its side tag.
+    def pick(rank: str) -> Column:
+        # The smallest value whose cumulative count reaches the rank, with its side tag.
         return F.min_by(F.struct("_s", "_x"), F.when(F.col("_cum") >= F.col(rank), F.col("_cum")))
 
-    picked = ranked.groupBy(*keys_eff, "_p", "_frac").agg(pick("_r1").alias("_a"), pick("_r2").alias("_b"))
-    ok = (F.col("_a._s") == 0) & (F.col("_b._s") == 0)
-    result = picked.select(
-        *keys_eff,
+    picked = ranked.groupBy(*gkeys, "_p", "_frac").agg(pick("_r1").alias("_a"), pick("_r2").alias("_b"))
+    result = _materialize(picked.select(
+        *gkeys,
         "_p",
-        ok.alias("_ok"),
+        ((F.col("_a._s") == 0) & (F.col("_b._s") == 0)).alias("_ok"),
         (F.col("_a._x") + F.col("_frac") * (F.col("_b._x") - F.col("_a._x"))).alias("_q"),
-    )
-
-    good = result.where("_ok").drop("_ok")
-    missed = result.where(~F.col("_ok")).select(*keys_eff, "_p")
-    fallback = _fallback(data, missed, keys_eff, probs)
-    out = good.unionByName(fallback)
+    ))
+    missed = result.where(~F.col("_ok")).select(*gkeys, "_p")
+    found = result.where("_ok").select(*gkeys, "_p", "_q")
+    if not missed.isEmpty():
+        found = found.unionByName(_fallback(data, missed, gkeys, ps))
+
+    wide = found.groupBy(*gkeys).agg(*[F.max(F.when(F.col("_p") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)])
+    out = join_on_keys(stats.select(*gkeys, *extra), wide, gkeys, "left")
+    out = out.select(*gkeys, *extra, *names)
     return out.drop("_g") if not keys else out
 
 
 def _fallback(data: DataFrame, missed: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact percentiles with Spark's ``percentile`` for the (rare) missed groups only."""
+    """Exact percentiles with Spark's ``percentile`` for the missed groups only."""
     sub = join_on_keys(data, missed.select(*keys).distinct(), list(keys), "left_semi")
     exact = sub.groupBy(*keys).agg(F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_all"))
-    expanded = exact.select(*keys, F.posexplode("_all").alias("_p", "_q"))
-    expanded = expanded.withColumn("_p", F.col("_p").cast("int"))
+    expanded = exact.select(*keys, F.posexplode("_all").alias("_p", "_q")).withColumn("_p", F.col("_p").cast("int"))
     return join_on_keys(expanded, missed.withColumn("_p", F.col("_p").cast("int")), [*keys, "_p"]).select(*keys, "_p", "_q")
 
 
-def percentile_columns(
+def exact_percentiles(
     values: DataFrame,
     keys: Sequence[str],
     value: str,
-    probs: dict[str, float],
-    *,
-    exact: bool = True,
+    probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """Percentiles as named columns, one row per group that has a non-null value."""
-    names = list(probs)
-    if not exact:
-        data = values.where(F.col(value).isNotNull())
-        agg = data.groupBy(*keys).agg(
-            F.percentile_approx(F.col(value).cast("double"), [probs[n] for n in names], accuracy).alias("_a")
-        )
-        return agg.select(*keys, *[F.col("_a")[i].alias(n) for i, n in enumerate(names)])
-    long = exact_percentiles(values, keys, value, [probs[n] for n in names], accuracy)
-    wide = long.groupBy(*keys).agg(*[F.max(F.when(F.col("_p") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)])
-    return wide
+    """Long form of ``percentile_summary``: ``keys..., _p (index into probs), _q``."""
+    names = {f"_q{i}": p for i, p in enumerate(probs)}
+    wide = percentile_summary(values, keys, value, names, accuracy=accuracy)
+    arr = F.array(*[F.struct(F.lit(i).alias("_p"), F.col(n).alias("_q")) for i, n in enumerate(names)])
+    return wide.select(*keys, F.explode(arr).alias("_x")).select(*keys, "_x._p", "_x._q").where(F.col("_q").isNotNull())

@@ -60,6 +60,22 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
             spark.conf.set(_NANOS_AS_LONG, previous)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan has fewer.
+
+    A file holding a single row group is read by one task however many cores
+    there are; everything up to the first shuffle (cleaning, partial
+    aggregation) then runs serially.  When the scan has fewer partitions than
+    the session's default parallelism, one cheap round-robin exchange spreads
+    the rows.  A large table has many more splits than cores, so this is a
+    no-op at scale.  Column pruning and filters still reach the scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as table ``name`` under ``root``, replacing an earlier output."""
     path = output_path(root, name)

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyfold.operators.quantiles import exact_percentiles, percentile_columns
+from skyfold.operators.quantiles import exact_percentiles, percentile_summary
 
 
 def brute(values, p):
@@ -15,7 +15,7 @@ def brute(values, p):
 
 def test_median_even_count_interpolates(spark):
     df = spark.createDataFrame([(float(x),) for x in [1, 2, 3, 4]], "v double")
-    assert percentile_columns(df, [], "v", {"m": 0.5}).first().m == 2.5
+    assert percentile_summary(df, [], "v", {"m": 0.5}).first().m == 2.5
 
 
 def test_grouped_with_ties_nulls_and_hot_group(spark):
@@ -41,5 +41,5 @@ def test_matches_brute_force(spark, values, p):
 
 def test_approximate_option(spark):
     df = spark.createDataFrame([(float(x),) for x in range(1001)], "v double")
-    est = percentile_columns(df, [], "v", {"m": 0.5}, exact=False).first().m
+    est = percentile_summary(df, [], "v", {"m": 0.5}, exact=False).first().m
     assert abs(est - 500) <= 10

@@ -35,7 +35,7 @@ from skyfold.session import shared_dir
 DEFAULT_ACCURACY = 100_000
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint a small intermediate result to the shared folder (cuts lineage)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -74,7 +74,7 @@ def percentile_summary(
 
     margin = 3.0 / accuracy
     edges = [e for p in ps for e in (max(p - margin, 0.0), min(p + margin, 1.0))]
-    stats = _materialize(
+    stats = materialize(
         src.groupBy(*gkeys).agg(
             *[c.alias(n) for n, c in extra.items()],
             F.count("_v").alias("_n"),
@@ -112,7 +112,7 @@ def percentile_summary(
         return F.min_by(F.struct("_s", "_x"), F.when(F.col("_cum") >= F.col(rank), F.col("_cum")))
 
     picked = ranked.groupBy(*gkeys, "_p", "_frac").agg(pick("_r1").alias("_a"), pick("_r2").alias("_b"))
-    result = _materialize(picked.select(
+    result = materialize(picked.select(
         *gkeys,
         "_p",
         ((F.col("_a._s") == 0) & (F.col("_b._s") == 0)).alias("_ok"),

@@ -70,9 +70,12 @@ def visible_route_revenue(revenue_by_route: DataFrame, selected: DataFrame) -> D
     """Route revenue rows whose route is flown by at least one selected flight.
 
     A route brings all its revenue even if only some of its flights are selected;
-    a null route code matches nothing.
+    a null route code matches nothing.  The selected flights are first reduced
+    to their distinct route codes (a partial aggregation, so a route carrying a
+    large share of the flights is one row per task), which bounds the semi
+    join's right side by the number of routes.
     """
-    routes = selected.select("route_code")
+    routes = selected.select("route_code").where(F.col("route_code").isNotNull()).distinct()
     return revenue_by_route.join(routes, revenue_by_route["route_code"] == routes["route_code"], "left_semi")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.dates import lenient_date
 from skyfold.operators.columns import dtype_of, qcol
-from skyfold.operators.quantiles import DEFAULT_ACCURACY, percentile_summary
+from skyfold.operators.quantiles import percentile_summary
 from skyfold.rules import DEFAULT_RULES, Rules
 
 
@@ -196,7 +196,6 @@ def numeric_summary_by_category(
     top_n: int = 10,
     *,
     exact: bool = True,
-    accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """Per category: rows, mean, median, min and max of ``value``; top N by mean.
 
@@ -217,7 +216,6 @@ def numeric_summary_by_category(
             f"max_{value}": F.max("_x"),
         },
         exact=exact,
-        accuracy=accuracy,
     ).select(category, "n_rows", f"avg_{value}", f"median_{value}", f"min_{value}", f"max_{value}")
     return ranked(summary, f"avg_{value}", [category], descending_nulls_first=True).limit(top_n)
 

@@ -1,38 +1,63 @@
-"""Exact percentiles that scale: bracket with a sketch, then rank inside the bracket.
+"""Exact percentiles that scale: bracket each rank with a sketch, then rank
+only the values inside the bracket.
 
 Spark's exact ``percentile``/``median`` keeps a map of every distinct value of a
 group in one task; for a global aggregate over a fact table (ticket ids, say)
 that is every distinct value of the column in a single task.  This module gets
-the same exact, linearly interpolated answer in two distributed passes:
-
-1. Per group, one aggregation: the non-null count ``n``, any other aggregates
-   the caller wants (min, mean, ...), and with ``percentile_approx`` two values
-   that bracket each wanted rank.  The sketch's rank error is at most
-   ``n / accuracy``, so brackets at ``p -+ 3 / accuracy`` contain the exact rank.
-   The result has one row per group and is checkpointed.
-2. Each value is tagged below / inside / above its bracket and counted per
-   (group, percentile, tag, value): values outside the bracket collapse into two
-   counters and repeated values inside collapse too, so about ``6 n / accuracy``
-   distinct values per group survive the partial aggregation.  A window over
-   those few rows finds the values at ranks ``floor(h) + 1`` and ``ceil(h) + 1``
-   with ``h = (n - 1) p`` and interpolates between them.
-
-A bracket that misses its rank (which the sketch guarantee rules out) is found
-by a check on the small checkpointed result and answered with Spark's exact
-``percentile`` for those groups alone, so the result is exact in every case.
+the same exact, linearly interpolated answer with distributed passes whose
+intermediate results are bounded by the number of groups:
+
+1. **Sketch.**  Per group, a KLL quantile sketch (DataSketches, mergeable) is
+   built in two levels: per (group, salt) and then per group, where the salt is
+   the map task's partition id modulo ``salts``.  No task ever merges more than
+   about ``tasks / salts`` partial sketches, and each partial sketch holds a few
+   thousand doubles whatever the data size.  The sketch also gives the exact
+   non-null count ``n``.
+2. **Bracket.**  For each wanted percentile ``p`` the ranks ``floor(h) + 1`` and
+   ``ceil(h) + 1`` with ``h = (n - 1) p`` are needed.  The sketch gives two values
+   that bracket those ranks with a margin of several times its rank error.  One
+   counting pass tags every value below / inside / above its bracket.  A bracket
+   that misses its ranks is widened; a bracket holding more than
+   ``max_bracket`` values is narrowed by sketching only the values inside it.
+   Each round shrinks the bracket by a factor of hundreds, so a few rounds
+   suffice even for hundreds of billions of rows.
+3. **Rank.**  Values inside the final brackets are counted per distinct value
+   (repeats collapse map-side), and a window over those few rows per group
+   finds the two values and interpolates between them.
+
+The per-group state is checkpointed between rounds (it is small: one row per
+group and percentile), and it is broadcast into the counting passes when its
+row count, checked at run time, is below ``BROADCAST_STATE_ROWS``.  Usually the
+first brackets are small enough that counting and ranking share one pass, so
+the input is read twice: once for the sketches and once to rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.operators.columns import join_on_keys
 from skyfold.session import shared_dir
 
-DEFAULT_ACCURACY = 100_000
+# KLL sketch size parameter: a sketch holds about 3k doubles.
+DEFAULT_K = 2048
+# Second-level merge fan-in: partial sketches are merged per (group, task id % salts).
+DEFAULT_SALTS = 256
+# A bracket holding at most this many values is ranked directly.
+DEFAULT_MAX_BRACKET = 1_000_000
+# Brackets are refined or widened at most this many times before ranking.
+MAX_ROUNDS = 6
+# Per-group state up to this many rows is broadcast into the counting passes.
+BROADCAST_STATE_ROWS = 100_000
+
+
+def kll_rank_error(k: int) -> float:
+    """Normalised rank error of a KLL sketch with parameter ``k`` (99% confidence)."""
+    return 2.296 / k ** 0.9723
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,6 +66,44 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _sketch(data: DataFrame, keys: Sequence[str], k: int, salts: int) -> DataFrame:
+    """Per group of ``keys``: a merged KLL sketch of ``_v`` built in two levels."""
+    salt = (F.spark_partition_id() % F.lit(salts)).alias("_salt")
+    partial = data.groupBy(*keys, salt).agg(F.kll_sketch_agg_double("_v", k).alias("_sk"))
+    return partial.groupBy(*keys).agg(F.kll_merge_agg_double("_sk", k).alias("_sk"))
+
+
+def _with_state(data: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join every value to the bracket state of its group (broadcast when small)."""
+    small = state.count() <= BROADCAST_STATE_ROWS
+    return join_on_keys(data, state, list(keys), broadcast_right=small)
+
+
+def _side(lo: str = "_lo", hi: str = "_hi") -> Column:
+    v = F.col("_v")
+    return F.when(v < F.col(lo), F.lit(-1)).when(v > F.col(hi), F.lit(1)).otherwise(F.lit(0))
+
+
+def _bounds(sketch: Column, low_rank: Column, high_rank: Column, grid: int) -> tuple[Column, Column]:
+    """Values bracketing two normalised ranks, read from the sketch on a fixed rank grid.
+
+    The sketch answers only constant ranks, so it is read once at ranks
+    ``i / grid`` and the grid points just outside ``[low_rank, high_rank]`` are
+    taken; the ends of the grid stand for the whole range.
+    """
+    qs = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(i / grid) for i in range(grid + 1)]))
+    lo_i = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), low_rank)) * grid).cast("int")
+    hi_i = F.ceil(F.greatest(F.lit(0.0), F.least(F.lit(1.0), high_rank)) * grid).cast("int")
+    lo = F.when(lo_i <= 0, F.lit(float("-inf"))).otherwise(F.element_at(qs, lo_i + 1))
+    hi = F.when(hi_i >= grid, F.lit(float("inf"))).otherwise(F.element_at(qs, hi_i + 1))
+    return lo, hi
+
+
+def _grid(k: int) -> int:
+    """Rank grid fine enough that one step is at most the bracket margin."""
+    return int(1.0 / (3.0 * kll_rank_error(k))) + 1
+
+
 def percentile_summary(
     values: DataFrame,
     keys: Sequence[str],
@@ -49,92 +112,172 @@ def percentile_summary(
     *,
     extra: Mapping[str, Column] | None = None,
     exact: bool = True,
-    accuracy: int = DEFAULT_ACCURACY,
+    k: int = DEFAULT_K,
+    salts: int = DEFAULT_SALTS,
+    max_bracket: int = DEFAULT_MAX_BRACKET,
 ) -> DataFrame:
     """Per group of ``keys``: the ``extra`` aggregates and the named percentiles of ``value``.
 
-    Percentiles ignore nulls and are null for a group without values.  With
-    ``exact=False`` they are ``percentile_approx`` estimates (one pass).
+    Percentiles ignore nulls, interpolate linearly between neighbouring values
+    (as Spark's ``percentile`` does) and are null for a group without values.
+    With ``exact=False`` they are read from the sketch (rank error about
+    ``kll_rank_error(k)``) in a single pass.
     """
     keys = list(keys)
     extra = dict(extra or {})
     names = list(probs)
     ps = [float(probs[n]) for n in names]
-    src = values.withColumn("_v", F.col(value).cast("double"))
-    if not keys:
-        src = src.withColumn("_g", F.lit(0))
+    base = values.withColumn("_g", F.lit(0)) if not keys else values
     gkeys = keys or ["_g"]
+    # The input is read by several passes; callers hand in only the columns the
+    # summary needs, so that projection is kept (spilling to disk) for the
+    # duration of the computation.  Lost blocks are recomputed from lineage.
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    data = base.select(*gkeys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+
+    groups = base.groupBy(*gkeys).agg(*[c.alias(n) for n, c in extra.items()]) if extra else base.select(*gkeys).distinct()
+    sketches = materialize(_sketch(data, gkeys, k, salts))
 
     if not exact:
-        stats = src.groupBy(*gkeys).agg(
-            *[c.alias(n) for n, c in extra.items()], F.percentile_approx("_v", ps, accuracy).alias("_e")
-        )
-        out = stats.select(*gkeys, *extra, *[F.col("_e")[i].alias(n) for i, n in enumerate(names)])
-        return out.drop("_g") if not keys else out
-
-    margin = 3.0 / accuracy
-    edges = [e for p in ps for e in (max(p - margin, 0.0), min(p + margin, 1.0))]
-    stats = materialize(
-        src.groupBy(*gkeys).agg(
-            *[c.alias(n) for n, c in extra.items()],
-            F.count("_v").alias("_n"),
-            F.percentile_approx("_v", edges, accuracy).alias("_e"),
+        q = F.kll_sketch_get_quantile_double("_sk", F.array(*[F.lit(p) for p in ps]))
+        found = sketches.select(*gkeys, *[q[i].alias(n) for i, n in enumerate(names)])
+    else:
+        found = _exact(data, sketches, gkeys, names, ps, k, max_bracket)
+    out = join_on_keys(groups, found, gkeys, "left").select(*gkeys, *extra, *names)
+    out = materialize(out.drop("_g") if not keys else out)
+    base.unpersist()
+    return out
+
+
+def _exact(
+    data: DataFrame,
+    sketches: DataFrame,
+    keys: list[str],
+    names: list[str],
+    ps: list[float],
+    k: int,
+    max_bracket: int,
+) -> DataFrame:
+    margin = 3.0 * kll_rank_error(k)
+    n = F.kll_sketch_get_n_double("_sk")
+    per_prob = F.explode(F.array(*[F.struct(F.lit(i).alias("_p"), F.lit(p).alias("_pr")) for i, p in enumerate(ps)]))
+    start = sketches.select(*keys, n.alias("_n"), "_sk", per_prob.alias("_x")).select(*keys, "_n", "_sk", "_x.*")
+    h = (F.col("_n") - 1).cast("double") * F.col("_pr")
+    start = start.withColumns({"_r1": F.floor(h).cast("bigint") + 1, "_r2": F.ceil(h).cast("bigint") + 1, "_frac": h - F.floor(h)})
+    lo, hi = _bounds(F.col("_sk"), F.col("_pr") - margin, F.col("_pr") + margin, _grid(k))
+    grid = _grid(k)
+    lo_i = F.floor(F.greatest(F.lit(0.0), F.col("_pr") - margin) * grid)
+    hi_i = F.ceil(F.least(F.lit(1.0), F.col("_pr") + margin) * grid)
+    # Values expected inside the bracket: its rank width plus the sketch error on both sides.
+    expected = ((hi_i - lo_i) / grid + 2 * kll_rank_error(k)) * F.col("_n")
+    state = materialize(
+        start.withColumns({"_lo": lo, "_hi": hi, "_m": F.lit(margin), "_expect": expected}).drop("_sk", "_pr")
+    )
+    pk = [*keys, "_p"]
+
+    # Usual case: every bracket is expected to be small, so counting and ranking
+    # share one pass; the check on its (small) result only rarely sends a
+    # bracket through the refinement rounds below.
+    if state.where(F.col("_expect") > max_bracket).isEmpty():
+        counted = materialize(_counted(data, state, keys))
+        if _missed(counted, keys).isEmpty():
+            return _rank_counted(counted, keys, names)
+
+    for _ in range(MAX_ROUNDS):
+        counts = (
+            _with_state(data, state.select(*pk, "_lo", "_hi"), keys)
+            .groupBy(*pk)
+            .agg(
+                F.count_if(_side() < 0).alias("_below"),
+                F.count_if(_side() == 0).alias("_in"),
+            )
         )
+        checked = join_on_keys(state, counts, pk, "left").withColumns({
+            "_below": F.coalesce("_below", F.lit(0)),
+            "_in": F.coalesce("_in", F.lit(0)),
+        })
+        hits = (F.col("_below") < F.col("_r1")) & (F.col("_below") + F.col("_in") >= F.col("_r2"))
+        checked = materialize(checked.withColumns({
+            "_hit": hits,
+            "_big": hits & (F.col("_in") > max_bracket),
+        }))
+        if checked.where(~F.col("_hit") | F.col("_big")).isEmpty():
+            return _rank(data, checked, keys, names)
+        state = _next_brackets(data, sketches, checked, keys, k)
+    # Out of rounds: rank over each group's full range, which is always correct.
+    full = state.withColumns({"_lo": F.lit(float("-inf")), "_hi": F.lit(float("inf"))})
+    return _rank(data, full, keys, names)
+
+
+def _next_brackets(data: DataFrame, sketches: DataFrame, checked: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Widen the brackets that missed, narrow the ones holding too many values."""
+    pk = [*keys, "_p"]
+    margin = 3.0 * kll_rank_error(k)
+    # Missed: widen ten-fold around the target on the whole-group sketch.
+    missed = join_on_keys(checked.where(~F.col("_hit")), sketches, keys)
+    pr1 = (F.col("_r1") - 1).cast("double") / F.greatest(F.col("_n") - 1, F.lit(1))
+    pr2 = (F.col("_r2") - 1).cast("double") / F.greatest(F.col("_n") - 1, F.lit(1))
+    wide_m = F.col("_m") * 10
+    lo, hi = _bounds(F.col("_sk"), pr1 - wide_m, pr2 + wide_m, _grid(k))
+    widened = missed.withColumns({"_lo": lo, "_hi": hi, "_m": wide_m}).drop("_sk")
+    # Too big: sketch only the values inside each bracket and bracket the sub-ranks.
+    big = checked.where(F.col("_big"))
+    inside = _with_state(data, big.select(*pk, "_lo", "_hi"), keys).where(_side() == 0)
+    sub = _sketch(inside.select(*pk, "_v"), pk, k, DEFAULT_SALTS)
+    narrowed = join_on_keys(big, sub, pk)
+    in_n = F.greatest(F.col("_in") - 1, F.lit(1)).cast("double")
+    a1 = (F.col("_r1") - F.col("_below") - 1).cast("double") / in_n
+    a2 = (F.col("_r2") - F.col("_below") - 1).cast("double") / in_n
+    lo2, hi2 = _bounds(F.col("_sk"), a1 - margin, a2 + margin, _grid(k))
+    # The new bracket lies inside the old one, so keep the old bounds where the sketch is open-ended.
+    narrowed = narrowed.withColumns({
+        "_lo": F.greatest(lo2, F.col("_lo")),
+        "_hi": F.least(hi2, F.col("_hi")),
+        "_m": F.lit(margin),
+    }).drop("_sk")
+    kept = checked.where(F.col("_hit") & ~F.col("_big"))
+    cols = [*pk, "_n", "_r1", "_r2", "_frac", "_lo", "_hi", "_m"]
+    out = kept.select(*cols).unionByName(widened.select(*cols)).unionByName(narrowed.select(*cols))
+    return materialize(out)
+
+
+def _counted(data: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (group, percentile): the counts below and above the bracket and each
+    distinct value inside it with its count."""
+    pk = [*keys, "_p"]
+    tagged = _with_state(data, state.select(*pk, "_r1", "_r2", "_frac", "_lo", "_hi"), keys).withColumn("_s", _side())
+    return tagged.groupBy(*pk, "_r1", "_r2", "_frac", "_s", F.when(F.col("_s") == 0, F.col("_v")).alias("_x")).agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    per_prob = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_p"), F.lit(p).alias("_pr"),
-                 F.col("_e")[2 * i].alias("_lo"), F.col("_e")[2 * i + 1].alias("_hi"))
-        for i, p in enumerate(ps)
-    ]))
-    bracket = stats.where(F.col("_n") > 0).select(*gkeys, "_n", per_prob.alias("_b")).select(*gkeys, "_n", "_b.*")
-    h = (F.col("_n") - 1).cast("double") * F.col("_pr")
-    bracket = bracket.withColumns({
-        "_r1": F.floor(h).cast("bigint") + 1,
-        "_r2": F.ceil(h).cast("bigint") + 1,
-        "_frac": h - F.floor(h),
-    }).drop("_n", "_pr")
-
-    data = src.where(F.col("_v").isNotNull()).select(*gkeys, "_v")
-    # Without group keys the bracket has one row per percentile: a proven size
-    # bound, so it is broadcast; per-group brackets are left to the planner.
-    tagged = join_on_keys(data, bracket, gkeys, broadcast_right=not keys)
-    side = F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
-    counted = (
-        tagged.withColumn("_s", side)
-        .groupBy(*gkeys, "_p", "_r1", "_r2", "_frac", "_s", F.when(F.col("_s") == 0, F.col("_v")).alias("_x"))
-        .agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _missed(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """(group, percentile) pairs whose target ranks fall outside their bracket."""
+    per = counted.groupBy(*keys, "_p", "_r1", "_r2").agg(
+        F.sum(F.when(F.col("_s") < 0, F.col("_c")).otherwise(0)).alias("_below"),
+        F.sum(F.when(F.col("_s") == 0, F.col("_c")).otherwise(0)).alias("_in"),
     )
-    w = Window.partitionBy(*gkeys, "_p").orderBy("_s", "_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hit = (F.col("_below") < F.col("_r1")) & (F.col("_below") + F.col("_in") >= F.col("_r2"))
+    return per.where(~hit)
+
+
+def _rank_counted(counted: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Values at the target ranks from ``_counted`` rows, interpolated, as named columns."""
+    pk = [*keys, "_p"]
+    w = Window.partitionBy(*pk).orderBy("_s", "_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("_cum", F.sum("_c").over(w))
 
     def pick(rank: str) -> Column:
-        # The smallest value whose cumulative count reaches the rank, with its side tag.
-        return F.min_by(F.struct("_s", "_x"), F.when(F.col("_cum") >= F.col(rank), F.col("_cum")))
-
-    picked = ranked.groupBy(*gkeys, "_p", "_frac").agg(pick("_r1").alias("_a"), pick("_r2").alias("_b"))
-    result = materialize(picked.select(
-        *gkeys,
-        "_p",
-        ((F.col("_a._s") == 0) & (F.col("_b._s") == 0)).alias("_ok"),
-        (F.col("_a._x") + F.col("_frac") * (F.col("_b._x") - F.col("_a._x"))).alias("_q"),
-    ))
-    missed = result.where(~F.col("_ok")).select(*gkeys, "_p")
-    found = result.where("_ok").select(*gkeys, "_p", "_q")
-    if not missed.isEmpty():
-        found = found.unionByName(_fallback(data, missed, gkeys, ps))
-
-    wide = found.groupBy(*gkeys).agg(*[F.max(F.when(F.col("_p") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)])
-    out = join_on_keys(stats.select(*gkeys, *extra), wide, gkeys, "left")
-    out = out.select(*gkeys, *extra, *names)
-    return out.drop("_g") if not keys else out
-
-
-def _fallback(data: DataFrame, missed: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact percentiles with Spark's ``percentile`` for the missed groups only."""
-    sub = join_on_keys(data, missed.select(*keys).distinct(), list(keys), "left_semi")
-    exact = sub.groupBy(*keys).agg(F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_all"))
-    expanded = exact.select(*keys, F.posexplode("_all").alias("_p", "_q")).withColumn("_p", F.col("_p").cast("int"))
-    return join_on_keys(expanded, missed.withColumn("_p", F.col("_p").cast("int")), [*keys, "_p"]).select(*keys, "_p", "_q")
+        # The smallest value whose cumulative count reaches the rank.
+        return F.min_by(F.col("_x"), F.when(F.col("_cum") >= F.col(rank), F.col("_cum")))
+
+    picked = ranked.groupBy(*pk, "_frac").agg(pick("_r1").alias("_a"), pick("_r2").alias("_b"))
+    q = F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))
+    return picked.groupBy(*keys).agg(*[F.max(F.when(F.col("_p") == i, q)).alias(n) for i, n in enumerate(names)])
+
+
+def _rank(data: DataFrame, state: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    return _rank_counted(_counted(data, state, keys), keys, names)
 
 
 def exact_percentiles(
@@ -142,10 +285,10 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
+    **kwargs,
 ) -> DataFrame:
     """Long form of ``percentile_summary``: ``keys..., _p (index into probs), _q``."""
     names = {f"_q{i}": p for i, p in enumerate(probs)}
-    wide = percentile_summary(values, keys, value, names, accuracy=accuracy)
+    wide = percentile_summary(values, keys, value, names, **kwargs)
     arr = F.array(*[F.struct(F.lit(i).alias("_p"), F.col(n).alias("_q")) for i, n in enumerate(names)])
     return wide.select(*keys, F.explode(arr).alias("_x")).select(*keys, "_x._p", "_x._q").where(F.col("_q").isNotNull())

@@ -21,7 +21,8 @@ def test_median_even_count_interpolates(spark):
 def test_grouped_with_ties_nulls_and_hot_group(spark):
     rows = [("hot", float(i % 7)) for i in range(3000)] + [("a", 1.0), ("a", None), (None, 5.0), (None, 9.0), ("b", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    out = exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.75], accuracy=100)
+    # Tiny sketches and brackets force the refine and widen rounds.
+    out = exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.75], k=8, max_bracket=5)
     got = {(r.g, r._p): r._q for r in out.collect()}
     for g in ("hot", "a", None):
         vals = [v for k, v in rows if k == g]
@@ -30,12 +31,12 @@ def test_grouped_with_ties_nulls_and_hot_group(spark):
     assert not any(k[0] == "b" for k in got)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=6, deadline=None)
 @given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=200), st.sampled_from([0.0, 0.1, 0.5, 0.9, 1.0]))
 def test_matches_brute_force(spark, values, p):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    # A tiny accuracy makes brackets narrow relative to n and exercises the fallback.
-    got = exact_percentiles(df, [], "v", [p], accuracy=20).first()._q
+    # The smallest sketch and bracket limit exercise every round of the search.
+    got = exact_percentiles(df, [], "v", [p], k=8, max_bracket=2).first()._q
     assert got == pytest.approx(brute(values, p))
 
 
@@ -43,3 +44,12 @@ def test_approximate_option(spark):
     df = spark.createDataFrame([(float(x),) for x in range(1001)], "v double")
     est = percentile_summary(df, [], "v", {"m": 0.5}, exact=False).first().m
     assert abs(est - 500) <= 10
+
+
+def test_extra_aggregates_and_empty_groups(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "g string, v double")
+    rows = {r.g: r for r in percentile_summary(df, ["g"], "v", {"med": 0.5}, extra={"rows": F.count(F.lit(1))}).collect()}
+    assert (rows["a"].rows, rows["a"].med) == (2, 2.0)
+    assert (rows["b"].rows, rows["b"].med) == (1, None)

@@ -211,6 +211,11 @@ def numeric_summary_by_category_approx_job(spark: SparkSession, root: str) -> Da
 
 # --- dashboard ------------------------------------------------------------------
 
+def filter_flights_job(spark: SparkSession, root: str) -> DataFrame:
+    """Master rows of the dashboard selection."""
+    return selected(spark, root)
+
+
 def filter_options_job(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.filter_options(master(spark, root), (*dashboard.FILTER_COLUMNS, "no_such"))
 

@@ -230,7 +230,8 @@ def visible_route_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overview_kpis_job(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.overview_kpis(selected(spark, root), _visible(spark, root))
+    revenue = metrics.revenue_by_route(tickets_clean(spark, root), routes_enriched(spark, root))
+    return dashboard.overview_kpis(selected(spark, root), revenue)
 
 
 def top_route_job(spark: SparkSession, root: str) -> DataFrame:

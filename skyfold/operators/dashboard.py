@@ -88,13 +88,8 @@ def _one_row(*frames: DataFrame) -> DataFrame:
     return out.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def top_route(selected: DataFrame) -> DataFrame:
-    """The busiest (route_code, route_origin, route_destination), ties to the smallest keys.
-
-    Labels show a null part as 'None'.  With no selected rows the single row is
-    all nulls with '-' labels.
-    """
-    counts = selected.groupBy(*ROUTE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+def _top_route_from_counts(counts: DataFrame, total: DataFrame) -> DataFrame:
+    """Busiest route from per-route counts ``n``; the '-' row when ``total`` is 0."""
     best = counts.orderBy(F.col("n").desc(), *[F.col(k).asc_nulls_first() for k in ROUTE_KEYS]).limit(1)
     best = best.select(
         *ROUTE_KEYS,
@@ -102,7 +97,7 @@ def top_route(selected: DataFrame) -> DataFrame:
         F.concat(show_none(F.col("route_origin")), F.lit(" -> "), show_none(F.col("route_destination"))).alias("route"),
         route_detail(F.col("route_code"), F.col("route_origin"), F.col("route_destination")).alias("route_detail"),
     )
-    empty = selected.agg(F.count(F.lit(1)).alias("_rows")).where("_rows = 0").select(
+    empty = total.where("_rows = 0").select(
         *[F.lit(None).cast("string").alias(k) for k in ROUTE_KEYS],
         F.lit(None).cast("bigint").alias("n"),
         F.lit("-").alias("route"),
@@ -111,6 +106,17 @@ def top_route(selected: DataFrame) -> DataFrame:
     return best.unionByName(empty)
 
 
+def top_route(selected: DataFrame) -> DataFrame:
+    """The busiest (route_code, route_origin, route_destination), ties to the smallest keys.
+
+    Labels show a null part as 'None'.  With no selected rows the single row is
+    all nulls with '-' labels.
+    """
+    counts = selected.groupBy(*ROUTE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    total = selected.agg(F.count(F.lit(1)).alias("_rows"))
+    return _top_route_from_counts(counts, total)
+
+
 def top_continent(selected: DataFrame) -> DataFrame:
     """The origin continent with most selected flights (ties to the smallest name,
     null first), or '-' with 0 flights when nothing is selected."""
@@ -122,19 +128,35 @@ def top_continent(selected: DataFrame) -> DataFrame:
     return best.unionByName(empty)
 
 
-def overview_kpis(selected: DataFrame, visible_revenue: DataFrame) -> DataFrame:
-    """One row: flights, revenue and tickets of visible routes, aircraft in view, top route."""
-    flights = selected.agg(
-        F.count(F.lit(1)).cast("bigint").alias("flights"),
+def overview_kpis(selected: DataFrame, revenue_by_route: DataFrame) -> DataFrame:
+    """One row: flights, revenue and tickets of visible routes, aircraft in view, top route.
+
+    The flight count, the distinct aircraft and the top route all derive from one
+    count of the selection per (route, aircraft), whose exchange Spark reuses;
+    the visible routes are a second, distinct pass.  The selection is read
+    twice instead of once per figure.
+    """
+    per = selected.groupBy(*ROUTE_KEYS, "airplane").agg(F.count(F.lit(1)).alias("_n"))
+    flights = per.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("flights"),
         (F.count_distinct("airplane") + F.when(F.count_if(F.col("airplane").isNull()) > 0, 1).otherwise(0))
         .cast("bigint")
         .alias("aircraft_in_view"),
     )
-    revenue = visible_revenue.agg(
+    # Visible routes come from the shared counts too; the count is part of the
+    # join condition so the optimizer keeps this branch on the shared aggregate
+    # (a bare distinct would be folded straight onto the selection).
+    flown = per.groupBy("route_code").agg(F.sum("_n").alias("_flights"))
+    visible = revenue_by_route.join(
+        flown, (revenue_by_route["route_code"] == flown["route_code"]) & (flown["_flights"] > 0), "left_semi"
+    )
+    revenue = visible.agg(
         F.coalesce(F.sum("total_revenue"), F.lit(0.0)).cast("double").alias("total_revenue"),
         F.coalesce(F.sum("n_tickets"), F.lit(0)).cast("bigint").alias("tickets"),
     )
-    best = top_route(selected).select(F.col("route").alias("top_route"))
+    counts = per.groupBy(*ROUTE_KEYS).agg(F.sum("_n").alias("n"))
+    total = per.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"))
+    best = _top_route_from_counts(counts, total).select(F.col("route").alias("top_route"))
     return _one_row(flights, revenue, best).select("flights", "total_revenue", "tickets", "aircraft_in_view", "top_route")
 
 
@@ -245,7 +267,7 @@ def dashboard_view(
     return DashboardView(
         selected=selected,
         visible_revenue=visible,
-        kpis=overview_kpis(selected, visible),
+        kpis=overview_kpis(selected, revenue_by_route),
         top_route=top_route(selected),
         top_continent=top_continent(selected),
         top_routes=top_routes_by_flights(selected, top_n),

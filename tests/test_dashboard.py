@@ -60,7 +60,7 @@ def test_route_brings_all_its_revenue(spark):
 
 def test_kpis_and_top_route(spark):
     m = filter_selection(_master(spark), {"origin_continent": "Europe"})
-    k = overview_kpis(m, visible_route_revenue(_revenue(spark), m)).first()
+    k = overview_kpis(m, _revenue(spark)).first()
     assert (k.flights, k.total_revenue, k.tickets, k.aircraft_in_view, k.top_route) == (3, 1200.0, 15, 3, "MAD -> BCN")
     t = top_route(m).first()
     assert (t.route_code, t.n, t.route_detail) == ("R1", 2, "R1 (MAD -> BCN)")
@@ -68,7 +68,7 @@ def test_kpis_and_top_route(spark):
 
 def test_empty_selection(spark):
     m = filter_selection(_master(spark), {"origin_continent": "Mars"})
-    k = overview_kpis(m, visible_route_revenue(_revenue(spark), m)).first()
+    k = overview_kpis(m, _revenue(spark)).first()
     assert (k.flights, k.total_revenue, k.tickets, k.aircraft_in_view, k.top_route) == (0, 0.0, 0, 0, "-")
     t = top_route(m).collect()
     assert len(t) == 1 and (t[0].route, t[0].route_detail, t[0].n) == ("-", "-", None)

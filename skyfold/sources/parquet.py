@@ -60,17 +60,22 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
             spark.conf.set(_NANOS_AS_LONG, previous)
 
 
+# Tables scanned with fewer splits than this may be spread; bigger ones never are.
+SPREAD_MAX_PARTITIONS = 256
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan has fewer.
+    """Round-robin a narrow scan over more tasks.
 
     A file holding a single row group is read by one task however many cores
     there are; everything up to the first shuffle (cleaning, partial
     aggregation) then runs serially.  When the scan has fewer partitions than
-    the session's default parallelism, one cheap round-robin exchange spreads
-    the rows.  A large table has many more splits than cores, so this is a
-    no-op at scale.  Column pruning and filters still reach the scan.
+    ``min_partitions`` (default: the session's parallelism, capped at
+    ``SPREAD_MAX_PARTITIONS``), one round-robin exchange spreads the rows.  Only
+    a table of at most a few hundred splits can ever be spread, so a large
+    table is never reshuffled.  Column pruning and filters still reach the scan.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

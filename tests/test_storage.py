@@ -59,3 +59,13 @@ def test_validate_output(spark, tmp_path):
     assert rows["revenue_by_class"].present and rows["revenue_by_class"].missing_columns == ["total_revenue", "avg_ticket_price"]
     assert not rows["revenue_by_month"].present and not rows["revenue_by_month"].ok
     assert "revenue_by_month" in missing_outputs(spark, str(tmp_path))
+
+
+def test_spread_only_narrow_scans(spark, tmp_path):
+    root = str(tmp_path)
+    parquet.write_table(spark.range(100).coalesce(1), root, "one")
+    narrow = parquet.read_table(spark, root, "one")
+    assert parquet.spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(0, 100, 1, 16)
+    assert parquet.spread(wide, 4) is wide
+    assert sorted(r.id for r in parquet.spread(narrow, 4).collect()) == list(range(100))

@@ -133,20 +133,22 @@ def percentile_summary(
     # summary needs, so that projection is kept (spilling to disk) for the
     # duration of the computation.  Lost blocks are recomputed from lineage.
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    data = base.select(*gkeys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    groups = base.groupBy(*gkeys).agg(*[c.alias(n) for n, c in extra.items()]) if extra else base.select(*gkeys).distinct()
-    sketches = materialize(_sketch(data, gkeys, k, salts))
-
-    if not exact:
-        q = F.kll_sketch_get_quantile_double("_sk", F.array(*[F.lit(p) for p in ps]))
-        found = sketches.select(*gkeys, *[q[i].alias(n) for i, n in enumerate(names)])
-    else:
-        found = _exact(data, sketches, gkeys, names, ps, k, max_bracket)
-    out = join_on_keys(groups, found, gkeys, "left").select(*gkeys, *extra, *names)
-    out = materialize(out.drop("_g") if not keys else out)
-    base.unpersist()
-    return out
+    try:
+        data = base.select(*gkeys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+        if extra:
+            groups = base.groupBy(*gkeys).agg(*[c.alias(n) for n, c in extra.items()])
+        else:
+            groups = base.select(*gkeys).distinct()
+        sketches = materialize(_sketch(data, gkeys, k, salts))
+        if not exact:
+            q = F.kll_sketch_get_quantile_double("_sk", F.array(*[F.lit(p) for p in ps]))
+            found = sketches.select(*gkeys, *[q[i].alias(n) for i, n in enumerate(names)])
+        else:
+            found = _exact(data, sketches, gkeys, names, ps, k, max_bracket)
+        out = join_on_keys(groups, found, gkeys, "left").select(*gkeys, *extra, *names)
+        return materialize(out.drop("_g") if not keys else out)
+    finally:
+        base.unpersist()
 
 
 def _exact(

@@ -43,8 +43,12 @@ from pyspark.sql import functions as F
 from skyfold.operators.columns import join_on_keys
 from skyfold.session import shared_dir
 
-# KLL sketch size parameter: a sketch holds about 3k doubles.
-DEFAULT_K = 2048
+# KLL sketch size parameter (a sketch holds about 3k doubles).  Every map task
+# ships one sketch per group, so k sets the shuffle volume.  For exact results
+# the sketch only places the brackets (a coarser sketch means a wider bracket,
+# or one more narrowing round); for estimates its error is the result's error.
+DEFAULT_K = 512
+ESTIMATE_K = 2048
 # Second-level merge fan-in: partial sketches are merged per (group, task id % salts).
 DEFAULT_SALTS = 256
 # A bracket holding at most this many values is ranked directly.
@@ -112,7 +116,7 @@ def percentile_summary(
     *,
     extra: Mapping[str, Column] | None = None,
     exact: bool = True,
-    k: int = DEFAULT_K,
+    k: int | None = None,
     salts: int = DEFAULT_SALTS,
     max_bracket: int = DEFAULT_MAX_BRACKET,
 ) -> DataFrame:
@@ -121,8 +125,9 @@ def percentile_summary(
     Percentiles ignore nulls, interpolate linearly between neighbouring values
     (as Spark's ``percentile`` does) and are null for a group without values.
     With ``exact=False`` they are read from the sketch (rank error about
-    ``kll_rank_error(k)``) in a single pass.
+    ``kll_rank_error(k)``, k defaulting to ``ESTIMATE_K``) in a single pass.
     """
+    k = k or (DEFAULT_K if exact else ESTIMATE_K)
     keys = list(keys)
     extra = dict(extra or {})
     names = list(probs)

@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.operators.columns import join_on_keys
-from skyfold.session import shared_dir
+from skyfold.session import checkpoint
 
 # KLL sketch size parameter (a sketch holds about 3k doubles).  Every map task
 # ships one sketch per group, so k sets the shuffle volume.  For exact results
@@ -64,12 +64,6 @@ def kll_rank_error(k: int) -> float:
     return 2.296 / k ** 0.9723
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small intermediate result to the shared folder (cuts lineage)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _sketch(data: DataFrame, keys: Sequence[str], k: int, salts: int) -> DataFrame:
     """Per group of ``keys``: a merged KLL sketch of ``_v`` built in two levels."""
     salt = (F.spark_partition_id() % F.lit(salts)).alias("_salt")
@@ -144,14 +138,14 @@ def percentile_summary(
             groups = base.groupBy(*gkeys).agg(*[c.alias(n) for n, c in extra.items()])
         else:
             groups = base.select(*gkeys).distinct()
-        sketches = materialize(_sketch(data, gkeys, k, salts))
+        sketches = checkpoint(_sketch(data, gkeys, k, salts))
         if not exact:
             q = F.kll_sketch_get_quantile_double("_sk", F.array(*[F.lit(p) for p in ps]))
             found = sketches.select(*gkeys, *[q[i].alias(n) for i, n in enumerate(names)])
         else:
             found = _exact(data, sketches, gkeys, names, ps, k, max_bracket)
         out = join_on_keys(groups, found, gkeys, "left").select(*gkeys, *extra, *names)
-        return materialize(out.drop("_g") if not keys else out)
+        return checkpoint(out.drop("_g") if not keys else out)
     finally:
         base.unpersist()
 
@@ -177,7 +171,7 @@ def _exact(
     hi_i = F.ceil(F.least(F.lit(1.0), F.col("_pr") + margin) * grid)
     # Values expected inside the bracket: its rank width plus the sketch error on both sides.
     expected = ((hi_i - lo_i) / grid + 2 * kll_rank_error(k)) * F.col("_n")
-    state = materialize(
+    state = checkpoint(
         start.withColumns({"_lo": lo, "_hi": hi, "_m": F.lit(margin), "_expect": expected}).drop("_sk", "_pr")
     )
     pk = [*keys, "_p"]
@@ -186,7 +180,7 @@ def _exact(
     # share one pass; the check on its (small) result only rarely sends a
     # bracket through the refinement rounds below.
     if state.where(F.col("_expect") > max_bracket).isEmpty():
-        counted = materialize(_counted(data, state, keys))
+        counted = checkpoint(_counted(data, state, keys))
         if _missed(counted, keys).isEmpty():
             return _rank_counted(counted, keys, names)
 
@@ -204,7 +198,7 @@ def _exact(
             "_in": F.coalesce("_in", F.lit(0)),
         })
         hits = (F.col("_below") < F.col("_r1")) & (F.col("_below") + F.col("_in") >= F.col("_r2"))
-        checked = materialize(checked.withColumns({
+        checked = checkpoint(checked.withColumns({
             "_hit": hits,
             "_big": hits & (F.col("_in") > max_bracket),
         }))
@@ -245,7 +239,7 @@ def _next_brackets(data: DataFrame, sketches: DataFrame, checked: DataFrame, key
     kept = checked.where(F.col("_hit") & ~F.col("_big"))
     cols = [*pk, "_n", "_r1", "_r2", "_frac", "_lo", "_hi", "_m"]
     out = kept.select(*cols).unionByName(widened.select(*cols)).unionByName(narrowed.select(*cols))
-    return materialize(out)
+    return checkpoint(out)
 
 
 def _counted(data: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:

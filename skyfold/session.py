@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyfold.sources import fs
 
@@ -33,3 +33,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run's outputs."""
     return fs.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` to the shared folder (cuts its lineage).
+
+    Used for small intermediates that several later steps read; the files
+    survive the loss of the executors that computed them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -88,11 +88,14 @@ def start_revenue_stream(
     *,
     routes_enriched: DataFrame | None = None,
     files_per_trigger: int | None = None,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Start the stream that keeps ``kind`` current at ``output_path``.
 
     ``schema`` is the raw ticket schema (file streams need it up front).  Routes
     are a fixed table read once; it is cached because every batch joins it.
+    With ``available_now`` the query processes every file present, in batches,
+    and stops: a scheduled catch-up run with the same exactly-once progress.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
@@ -111,13 +114,15 @@ def start_revenue_stream(
         if path not in written:
             written.append(path)
 
-    return (
+    writer = (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .queryName(f"{kind}_stream")
-        .start()
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def latest_version(spark: SparkSession, output_path: str) -> str | None:

@@ -47,3 +47,16 @@ def test_class_stream_equals_batch(spark, tmp_path):
     rows = sorted(streamed.collect(), key=str)
     assert rows == sorted(revenue_by_class(batch).collect(), key=str)
     assert {r["class"]: r.n_tickets for r in rows}["economy"] == 3
+
+
+def test_catch_up_run_then_resume(spark, tmp_path):
+    work = str(tmp_path)
+    incoming, out, ckpt = fs.join(work, "in"), fs.join(work, "out"), fs.join(work, "ckpt")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for i, rows in enumerate(FILES):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+        if i == 0:
+            start_revenue_stream(spark, "revenue_by_class", incoming, schema, out, ckpt, available_now=True).awaitTermination()
+    start_revenue_stream(spark, "revenue_by_class", incoming, schema, out, ckpt, available_now=True).awaitTermination()
+    batch = clean_table(spark.createDataFrame([r for f in FILES for r in f], SCHEMA), datetime_columns=["departure"], drop_duplicates=False)
+    assert sorted(read_result(spark, out).collect(), key=str) == sorted(revenue_by_class(batch).collect(), key=str)

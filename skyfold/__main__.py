@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     e.add_argument("--partitions", type=int, default=1, help="parallel readers for tickets")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"skyfold-{args.command}").getOrCreate()
+    # Batch runs need no web UI; keep it off so the job opens no extra port.
+    spark = SparkSession.builder.appName(f"skyfold-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "build":
         build_dashboard_data(spark, args.raw_dir, args.output_dir, rules=Rules(reference_date=args.reference_date)).show(50, False)
     elif args.command == "validate":

@@ -54,3 +54,30 @@ def test_revenue_totals_reconcile(spark, sf001):
     raw = jobs.raw(spark, sf001, "tickets").count()
     assert month[0] == klass[0] == raw
     assert abs(month[1] - klass[1]) < 1e-6 * abs(month[1])
+
+
+def test_revenue_aggregates_before_joining_routes(spark, sf001):
+    plan = plan_text(jobs.revenue_by_route_job(spark, sf001))
+    join = plan.index("BroadcastHashJoin")
+    # The fact side reaches the join only after its final aggregation.
+    assert "HashAggregate(keys=[route_code" in plan[join:]
+    assert "SortMergeJoin" not in plan
+
+
+def test_selection_is_reduced_to_routes_before_the_semi_join(spark, sf001):
+    plan = plan_text(jobs.visible_route_revenue_job(spark, sf001))
+    semi = [i for i, line in enumerate(plan.splitlines()) if "LeftSemi" in line]
+    assert semi
+    below = "\n".join(plan.splitlines()[semi[0]:])
+    assert "HashAggregate(keys=[route_code" in below
+
+
+def test_percentile_state_is_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from skyfold.operators.quantiles import _counted, _with_state
+
+    data = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("_v"))
+    state = spark.createDataFrame([(0, 0, 1, 1, 0.0, 0.0, 10.0)], "g long, _p int, _r1 long, _r2 long, _frac double, _lo double, _hi double")
+    assert "BroadcastHashJoin" in plan_text(_with_state(data, state, ["g"]))
+    assert "BroadcastHashJoin" in plan_text(_counted(data, state, ["g"]))

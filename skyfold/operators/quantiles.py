@@ -171,9 +171,8 @@ def _exact(
     hi_i = F.ceil(F.least(F.lit(1.0), F.col("_pr") + margin) * grid)
     # Values expected inside the bracket: its rank width plus the sketch error on both sides.
     expected = ((hi_i - lo_i) / grid + 2 * kll_rank_error(k)) * F.col("_n")
-    state = checkpoint(
-        start.withColumns({"_lo": lo, "_hi": hi, "_m": F.lit(margin), "_expect": expected}).drop("_sk", "_pr")
-    )
+    # Derived from the checkpointed sketches, so cheap to recompute: not checkpointed.
+    state = start.withColumns({"_lo": lo, "_hi": hi, "_m": F.lit(margin), "_expect": expected}).drop("_sk", "_pr")
     pk = [*keys, "_p"]
 
     # Usual case: every bracket is expected to be small, so counting and ranking

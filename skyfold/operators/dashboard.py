@@ -131,10 +131,10 @@ def top_continent(selected: DataFrame) -> DataFrame:
 def overview_kpis(selected: DataFrame, revenue_by_route: DataFrame) -> DataFrame:
     """One row: flights, revenue and tickets of visible routes, aircraft in view, top route.
 
-    The flight count, the distinct aircraft and the top route all derive from one
-    count of the selection per (route, aircraft), whose exchange Spark reuses;
-    the visible routes are a second, distinct pass.  The selection is read
-    twice instead of once per figure.
+    Every figure derives from one count of the selection per (route, aircraft):
+    Spark reuses that aggregate's exchange for the flight count, the distinct
+    aircraft, the top route and the set of visible routes, so the selection is
+    read once.
     """
     per = selected.groupBy(*ROUTE_KEYS, "airplane").agg(F.count(F.lit(1)).alias("_n"))
     flights = per.agg(
@@ -146,9 +146,13 @@ def overview_kpis(selected: DataFrame, revenue_by_route: DataFrame) -> DataFrame
     # Visible routes come from the shared counts too; the count is part of the
     # join condition so the optimizer keeps this branch on the shared aggregate
     # (a bare distinct would be folded straight onto the selection).
+    # The join is null-safe with the left side's null codes removed first: same
+    # result as an equi-join, but no "route_code is not null" filter is inferred
+    # into the selection, which would make this branch's scan differ.
     flown = per.groupBy("route_code").agg(F.sum("_n").alias("_flights"))
-    visible = revenue_by_route.join(
-        flown, (revenue_by_route["route_code"] == flown["route_code"]) & (flown["_flights"] > 0), "left_semi"
+    coded = revenue_by_route.where(F.col("route_code").isNotNull())
+    visible = coded.join(
+        flown, coded["route_code"].eqNullSafe(flown["route_code"]) & (flown["_flights"] > 0), "left_semi"
     )
     revenue = visible.agg(
         F.coalesce(F.sum("total_revenue"), F.lit(0.0)).cast("double").alias("total_revenue"),

@@ -81,3 +81,11 @@ def test_percentile_state_is_broadcast(spark):
     state = spark.createDataFrame([(0, 0, 1, 1, 0.0, 0.0, 10.0)], "g long, _p int, _r1 long, _r2 long, _frac double, _lo double, _hi double")
     assert "BroadcastHashJoin" in plan_text(_with_state(data, state, ["g"]))
     assert "BroadcastHashJoin" in plan_text(_counted(data, state, ["g"]))
+
+
+def test_kpis_read_the_flights_once(spark, sf001):
+    df = jobs.overview_kpis_job(spark, sf001)
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "flights.parquet" in line]
+    assert len(scans) == 1

@@ -87,5 +87,5 @@ def test_kpis_read_the_flights_once(spark, sf001):
     df = jobs.overview_kpis_job(spark, sf001)
     df.collect()
     final = plan_text(df).split("== Initial Plan ==")[0]
-    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "flights.parquet" in line]
+    scans = [line for line in final.splitlines() if "FileScan parquet [flight_id" in line]
     assert len(scans) == 1

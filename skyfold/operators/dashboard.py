@@ -27,6 +27,7 @@ from skyfold.operators.metrics import (
     flights_by_route,
 )
 from skyfold.rules import DEFAULT_RULES, Rules
+from skyfold.session import checkpoint
 
 # Master columns offered as dashboard filters.
 FILTER_COLUMNS = ("origin_continent", "route_distance_band", "airplane_model_family")
@@ -260,13 +261,19 @@ def dashboard_view(
     *,
     top_n: int = DEFAULT_RULES.top_n,
     rules: Rules = DEFAULT_RULES,
+    checkpoint_selection: bool = False,
 ) -> DashboardView:
     """All sections of one dashboard selection, sharing one filtered master plan.
 
     Route, continent, fleet and maintenance sections follow the selection; route
     revenue follows it per route; the monthly trend and class revenue never do.
+    With ``checkpoint_selection`` the filtered master is written once to the
+    shared checkpoint folder and every section reads it from there, which pays
+    off when a dashboard shows all sections of one selection.
     """
     selected = filter_selection(master, selection)
+    if checkpoint_selection:
+        selected = checkpoint(selected)
     visible = visible_route_revenue(revenue_by_route, selected)
     return DashboardView(
         selected=selected,

@@ -97,3 +97,13 @@ def test_dashboard_view_sections(spark):
     assert not view.no_flights() and not view.no_revenue()
     assert view.kpis.first().flights == 2
     assert view.revenue_trend.first().period.isoformat() == "2024-01-01"
+
+
+def test_checkpointed_selection_gives_same_sections(spark):
+    m, rev = _master(spark), _revenue(spark)
+    month = spark.createDataFrame([(2024, 1, 3, 9.0)], "year int, month int, n_tickets bigint, total_revenue double")
+    args = (m, rev, month, rev.select("n_tickets"), {"airplane_model_family": "Airbus"})
+    plain = dashboard_view(*args).sections()
+    stored = dashboard_view(*args, checkpoint_selection=True).sections()
+    for name in plain:
+        assert sorted(plain[name].collect(), key=str) == sorted(stored[name].collect(), key=str), name

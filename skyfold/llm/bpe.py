@@ -27,22 +27,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from skyfold.llm.tokens import fragment_ids, shared_tokenizer
+from skyfold.llm.tokens import byte_alphabet, fragment_ids, shared_tokenizer
 
 SPACES = b"\t\n\x0b\x0c\r "
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The printable characters that stand for bytes in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes in order
-    for the characters from U+0100 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + n): b for n, b in enumerate(others)}
-
-
 @lru_cache(1)
 def vocabulary(json_text: str) -> list[bytes]:
     """The bytes of every token, by id."""

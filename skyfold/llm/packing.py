@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from skyfold.llm.tables import written
-from skyfold.llm.tokens import fragment_ids, shared_tokenizer
+from skyfold.llm.tokens import WordIds, fragment_ids, shared_tokenizer
 
 SEQUENCE_TOKENS, END_ID = 2048, 1
 #: Tokens that the sources share out in one round.
@@ -40,8 +40,8 @@ PIECE = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 def tokenised(docs: DataFrame, tokenizer_json: str, text_col: str, id_col: str, source_col: str, end_id: int) -> DataFrame:
     """id, source, row (a number for every row), ``ids`` (the bytes of 32-bit or, if they suffice, 16-bit numbers) and ``tokens``.
 
-    For tokenizers that drop white space: words are encoded one by one and each
-    worker remembers those it has met.
+    Words are encoded one by one and each worker remembers those it has met, so
+    the tokenizer has to be one that ``WordIds`` suits.
     """
     shared = shared_tokenizer(docs.sparkSession, tokenizer_json)
     slim = docs.select(
@@ -51,12 +51,12 @@ def tokenised(docs: DataFrame, tokenizer_json: str, text_col: str, id_col: str,
     schema = T.StructType([*slim.drop("text").schema.fields, T.StructField("ids", T.BinaryType()), T.StructField("tokens", T.LongType())])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = fragment_ids(shared.value)
+        known = fragment_ids(shared.value, WordIds)
         width = id_type(known.tokenizer.get_vocab_size())
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = batch["text"].cast(pa.binary()).to_pylist()
-            ids = [np.frombuffer(b"".join(map(known.__getitem__, (t or b"").split())) + end, "<u4").astype(width) for t in texts]
+            ids = [np.frombuffer(known.of(t or b"") + end, "<u4").astype(width) for t in texts]
             columns = [pa.array([i.tobytes() for i in ids], pa.binary()), pa.array([len(i) for i in ids], pa.int64())]
             yield pa.record_batch([*batch.columns[:3], *columns], names=schema.names)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Whole-value layouts.  The datetime layout has a space separator and optional
 # fractional seconds; date-only, 'T'-separated and padded values do not match.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?$"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+FULL_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?\z"
 
 
 def parse_date(c: Column) -> Column:
@@ -35,7 +36,7 @@ def lenient_date(c: Column, dtype: str) -> Column:
     if dtype.startswith("timestamp"):
         return F.to_date(c)
     if dtype == "string":
-        return parse_date(c)
+        return F.when(c.rlike(FULL_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
     return F.lit(None).cast("date")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import clean, dashboard, enrich, joins, metrics, profiling
 from skyfold.plans import build, contracts
-from skyfold.rules import JOB_REFERENCE_DATE, LARGE_TABLES, RAW_TABLES, Rules
+from skyfold.rules import JOB_REFERENCE_DATE, RAW_TABLES, Rules
 from skyfold.session import new_work_dir
 from skyfold.sources import parquet
 
@@ -31,9 +31,7 @@ SELECTION = {
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A raw table; fact tables are spread over the cores when their files are few."""
-    df = parquet.read_table(spark, root, name)
-    return parquet.spread(df) if name in LARGE_TABLES else df
+    return parquet.read_table(spark, root, name)
 
 
 def cleaned(spark: SparkSession, root: str, name: str, *, drop_duplicates: bool = True) -> DataFrame:
@@ -327,7 +325,7 @@ def preview_columns_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_raw_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    report, _ = build.clean_raw_tables(spark, root, new_work_dir(spark, "clean"))
+    report, _ = build.clean_raw_tables(spark, root, new_work_dir(spark, "clean"), tables=RAW_TABLES)
     return report
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from skyfold.functions.dates import parse_date, parse_datetime
 from skyfold.functions.text import null_if_missing
-from skyfold.operators.columns import is_timestamp, qcol
+from skyfold.operators.columns import qcol
 from skyfold.rules import DEFAULT_RULES
+from skyfold.sources.parquet import read_path
 
 
 def clean_missing_values(df: DataFrame, tokens: Iterable[str] = DEFAULT_RULES.missing_tokens) -> DataFrame:
@@ -46,16 +47,16 @@ def parse_dates(
 
     Date columns take whole-value yyyy-m-d text; datetime columns take
     yyyy-m-d h:m:s with optional fractional seconds and become ``timestamp_ntz``.
-    Absent columns, and columns already of the target type, are left alone.
+    Absent columns, and columns that aren't text, are left alone.
     Values are not trimmed here (``clean_table`` trims first).
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     replace = {}
     for name in date_columns:
-        if name in types and not isinstance(types[name], T.DateType):
+        if name in types and isinstance(types[name], T.StringType):
             replace[name] = parse_date(qcol(name))
     for name in datetime_columns:
-        if name in types and not is_timestamp(types[name]):
+        if name in types and isinstance(types[name], T.StringType):
             replace[name] = parse_datetime(qcol(name))
     if not replace:
         return df
@@ -91,7 +92,7 @@ def scan_clean_table(
 ) -> DataFrame:
     """Lazily cleaned view of a Parquet table, keeping repeated rows."""
     return clean_table(
-        spark.read.parquet(path),
+        read_path(spark, path),
         date_columns=date_columns,
         datetime_columns=datetime_columns,
         drop_duplicates=False,

@@ -54,17 +54,13 @@ def filter_selection(master: DataFrame, selection: Mapping[str, object] | None)
 
 def filter_options(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column, value): sorted distinct non-null values per column; absent columns give no rows."""
-    parts = [
-        df.select(F.lit(c).alias("column"), qcol(c).cast("string").alias("value")).where(F.col("value").isNotNull()).distinct()
-        for c in columns
-        if c in df.columns
-    ]
-    if not parts:
+    present = [c for c in dict.fromkeys(columns) if c in df.columns]
+    if not present:
         return df.sparkSession.createDataFrame([], "column string, value string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("column", "value")
+    # The combinations that occur are few, so the table is read once and only they are taken apart.
+    combinations = df.select(*map(qcol, present)).distinct()
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), qcol(c).cast("string").alias("value")) for c in present]))
+    return combinations.select(pairs.alias("_p")).select("_p.*").where("value is not null").distinct().orderBy("column", "value")
 
 
 def visible_route_revenue(revenue_by_route: DataFrame, selected: DataFrame) -> DataFrame:

@@ -41,8 +41,8 @@ def enrich_flights(flights: DataFrame) -> DataFrame:
         "is_weekend": weekday >= F.lit(6),
     }
     if is_timestamp(dtype_of(flights, "arrival")):
-        # Whole minutes, truncated toward zero; negative when arrival is earlier.
-        features["scheduled_duration_minutes"] = F.timestamp_diff("MINUTE", dep, F.col("arrival"))
+        # Whole minutes by the clock, truncated toward zero; negative when arrival is earlier.
+        features["scheduled_duration_minutes"] = F.expr("cast(cast(arrival - departure as interval minute) as bigint)")
     return _with(flights, features)
 
 

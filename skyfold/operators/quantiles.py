@@ -11,16 +11,18 @@ intermediate results are bounded by the number of groups:
    built in two levels: per (group, salt) and then per group, where the salt is
    the map task's partition id modulo ``salts``.  No task ever merges more than
    about ``tasks / salts`` partial sketches, and each partial sketch holds a few
-   thousand doubles whatever the data size.  The sketch also gives the exact
-   non-null count ``n``.
+   thousand doubles whatever the data size.  The same pass gives the exact
+   non-null count ``n``, NaN included (it ranks above every number).
 2. **Bracket.**  For each wanted percentile ``p`` the ranks ``floor(h) + 1`` and
    ``ceil(h) + 1`` with ``h = (n - 1) p`` are needed.  The sketch gives two values
    that bracket those ranks with a margin of several times its rank error.  One
    counting pass tags every value below / inside / above its bracket.  A bracket
-   that misses its ranks is widened; a bracket holding more than
-   ``max_bracket`` values is narrowed by sketching only the values inside it.
-   Each round shrinks the bracket by a factor of hundreds, so a few rounds
-   suffice even for hundreds of billions of rows.
+   that misses its ranks is widened; a bracket holding more than ``max_bracket``
+   distinct values is narrowed by sketching only the values inside it.  Each
+   round shrinks such a bracket by a factor of hundreds, so a few rounds suffice
+   even for hundreds of billions of rows.  Repeats of one value don't count: a
+   bracket that has closed on a single value is finished however often it
+   occurs, and only unfinished brackets take part in another round.
 3. **Rank.**  Values inside the final brackets are counted per distinct value
    (repeats collapse map-side), and a window over those few rows per group
    finds the two values and interpolates between them.
@@ -29,14 +31,14 @@ The per-group state is checkpointed between rounds (it is small: one row per
 group and percentile), and it is broadcast into the counting passes when its
 row count, checked at run time, is below ``BROADCAST_STATE_ROWS``.  Usually the
 first brackets are small enough that counting and ranking share one pass, so
-the input is read twice: once for the sketches and once to rank.
+the input is read twice: once for the sketches and once to rank.  No copy of the
+input is kept between the passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,10 +53,8 @@ DEFAULT_K = 512
 ESTIMATE_K = 2048
 # Second-level merge fan-in: partial sketches are merged per (group, task id % salts).
 DEFAULT_SALTS = 256
-# A bracket holding at most this many values is ranked directly.
+# A bracket holding at most this many distinct values is ranked directly.
 DEFAULT_MAX_BRACKET = 1_000_000
-# Brackets are refined or widened at most this many times before ranking.
-MAX_ROUNDS = 6
 # Per-group state up to this many rows is broadcast into the counting passes.
 BROADCAST_STATE_ROWS = 100_000
 
@@ -65,10 +65,10 @@ def kll_rank_error(k: int) -> float:
 
 
 def _sketch(data: DataFrame, keys: Sequence[str], k: int, salts: int) -> DataFrame:
-    """Per group of ``keys``: a merged KLL sketch of ``_v`` built in two levels."""
+    """Per group of ``keys``: a merged KLL sketch of ``_v`` built in two levels, and the count ``_n`` of values."""
     salt = (F.spark_partition_id() % F.lit(salts)).alias("_salt")
-    partial = data.groupBy(*keys, salt).agg(F.kll_sketch_agg_double("_v", k).alias("_sk"))
-    return partial.groupBy(*keys).agg(F.kll_merge_agg_double("_sk", k).alias("_sk"))
+    partial = data.groupBy(*keys, salt).agg(F.kll_sketch_agg_double("_v", k).alias("_sk"), F.count("_v").alias("_n"))
+    return partial.groupBy(*keys).agg(F.kll_merge_agg_double("_sk", k).alias("_sk"), F.sum("_n").alias("_n"))
 
 
 def _with_state(data: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,18 +82,24 @@ def _side(lo: str = "_lo", hi: str = "_hi") -> Column:
     return F.when(v < F.col(lo), F.lit(-1)).when(v > F.col(hi), F.lit(1)).otherwise(F.lit(0))
 
 
+def _quantiles(sketch: Column, ranks: Sequence[float]) -> Column:
+    """The sketch's values at normalised ranks; null for a sketch without numbers (a group of NaN alone)."""
+    return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, ranks))))
+
+
 def _bounds(sketch: Column, low_rank: Column, high_rank: Column, grid: int) -> tuple[Column, Column]:
     """Values bracketing two normalised ranks, read from the sketch on a fixed rank grid.
 
     The sketch answers only constant ranks, so it is read once at ranks
     ``i / grid`` and the grid points just outside ``[low_rank, high_rank]`` are
-    taken; the ends of the grid stand for the whole range.
+    taken; the ends of the grid stand for the whole range, up to NaN, which
+    sorts last.
     """
-    qs = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(i / grid) for i in range(grid + 1)]))
+    qs = _quantiles(sketch, [i / grid for i in range(grid + 1)])
     lo_i = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), low_rank)) * grid).cast("int")
     hi_i = F.ceil(F.greatest(F.lit(0.0), F.least(F.lit(1.0), high_rank)) * grid).cast("int")
     lo = F.when(lo_i <= 0, F.lit(float("-inf"))).otherwise(F.element_at(qs, lo_i + 1))
-    hi = F.when(hi_i >= grid, F.lit(float("inf"))).otherwise(F.element_at(qs, hi_i + 1))
+    hi = F.when(hi_i >= grid, F.lit(float("nan"))).otherwise(F.element_at(qs, hi_i + 1))
     return lo, hi
 
 
@@ -128,26 +134,19 @@ def percentile_summary(
     ps = [float(probs[n]) for n in names]
     base = values.withColumn("_g", F.lit(0)) if not keys else values
     gkeys = keys or ["_g"]
-    # The input is read by several passes; callers hand in only the columns the
-    # summary needs, so that projection is kept (spilling to disk) for the
-    # duration of the computation.  Lost blocks are recomputed from lineage.
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        data = base.select(*gkeys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-        if extra:
-            groups = base.groupBy(*gkeys).agg(*[c.alias(n) for n, c in extra.items()])
-        else:
-            groups = base.select(*gkeys).distinct()
-        sketches = checkpoint(_sketch(data, gkeys, k, salts))
-        if not exact:
-            q = F.kll_sketch_get_quantile_double("_sk", F.array(*[F.lit(p) for p in ps]))
-            found = sketches.select(*gkeys, *[q[i].alias(n) for i, n in enumerate(names)])
-        else:
-            found = _exact(data, sketches, gkeys, names, ps, k, max_bracket)
-        out = join_on_keys(groups, found, gkeys, "left").select(*gkeys, *extra, *names)
-        return checkpoint(out.drop("_g") if not keys else out)
-    finally:
-        base.unpersist()
+    data = base.select(*gkeys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if extra:
+        groups = base.groupBy(*gkeys).agg(*[c.alias(n) for n, c in extra.items()])
+    else:
+        groups = base.select(*gkeys).distinct()
+    sketches = checkpoint(_sketch(data, gkeys, k, salts))
+    if not exact:
+        q = _quantiles(F.col("_sk"), ps)
+        found = sketches.select(*gkeys, *[q[i].alias(n) for i, n in enumerate(names)])
+    else:
+        found = _exact(data, sketches, gkeys, names, ps, k, max_bracket)
+    out = join_on_keys(groups, found, gkeys, "left").select(*gkeys, *extra, *names)
+    return checkpoint(out.drop("_g") if not keys else out)
 
 
 def _exact(
@@ -160,19 +159,19 @@ def _exact(
     max_bracket: int,
 ) -> DataFrame:
     margin = 3.0 * kll_rank_error(k)
-    n = F.kll_sketch_get_n_double("_sk")
     per_prob = F.explode(F.array(*[F.struct(F.lit(i).alias("_p"), F.lit(p).alias("_pr")) for i, p in enumerate(ps)]))
-    start = sketches.select(*keys, n.alias("_n"), "_sk", per_prob.alias("_x")).select(*keys, "_n", "_sk", "_x.*")
+    start = sketches.select(*keys, "_n", "_sk", per_prob.alias("_x")).select(*keys, "_n", "_sk", "_x.*")
     h = (F.col("_n") - 1).cast("double") * F.col("_pr")
     start = start.withColumns({"_r1": F.floor(h).cast("bigint") + 1, "_r2": F.ceil(h).cast("bigint") + 1, "_frac": h - F.floor(h)})
-    lo, hi = _bounds(F.col("_sk"), F.col("_pr") - margin, F.col("_pr") + margin, _grid(k))
+    # The sketch holds numbers only, so ranks are taken relative to their count.
+    numbers = F.greatest(F.kll_sketch_get_n_double("_sk") - 1, F.lit(1)).cast("double")
+    low, high = (F.col("_r1") - 1) / numbers - margin, (F.col("_r2") - 1) / numbers + margin
     grid = _grid(k)
-    lo_i = F.floor(F.greatest(F.lit(0.0), F.col("_pr") - margin) * grid)
-    hi_i = F.ceil(F.least(F.lit(1.0), F.col("_pr") + margin) * grid)
+    lo, hi = _bounds(F.col("_sk"), low, high, grid)
     # Values expected inside the bracket: its rank width plus the sketch error on both sides.
-    expected = ((hi_i - lo_i) / grid + 2 * kll_rank_error(k)) * F.col("_n")
+    expected = (F.ceil(F.least(F.lit(1.0), high) * grid) - F.floor(F.greatest(F.lit(0.0), low) * grid)) / grid + 2 * kll_rank_error(k)
     # Derived from the checkpointed sketches, so cheap to recompute: not checkpointed.
-    state = start.withColumns({"_lo": lo, "_hi": hi, "_m": F.lit(margin), "_expect": expected}).drop("_sk", "_pr")
+    state = start.withColumns({"_lo": lo, "_hi": hi, "_m": F.lit(margin), "_expect": expected * F.col("_n")}).drop("_sk", "_pr")
     pk = [*keys, "_p"]
 
     # Usual case: every bracket is expected to be small, so counting and ranking
@@ -183,62 +182,51 @@ def _exact(
         if _missed(counted, keys).isEmpty():
             return _rank_counted(counted, keys, names)
 
-    for _ in range(MAX_ROUNDS):
-        counts = (
-            _with_state(data, state.select(*pk, "_lo", "_hi"), keys)
-            .groupBy(*pk)
-            .agg(
-                F.count_if(_side() < 0).alias("_below"),
-                F.count_if(_side() == 0).alias("_in"),
-            )
+    finished = []
+    while True:
+        inside = F.when(_side() == 0, F.col("_v"))
+        counts = _with_state(data, state.select(*pk, "_lo", "_hi"), keys).groupBy(*pk).agg(
+            F.count_if(_side() < 0).alias("_below"), F.count(inside).alias("_in"), F.approx_count_distinct(inside).alias("_distinct")
         )
-        checked = join_on_keys(state, counts, pk, "left").withColumns({
-            "_below": F.coalesce("_below", F.lit(0)),
-            "_in": F.coalesce("_in", F.lit(0)),
-        })
-        hits = (F.col("_below") < F.col("_r1")) & (F.col("_below") + F.col("_in") >= F.col("_r2"))
-        checked = checkpoint(checked.withColumns({
-            "_hit": hits,
-            "_big": hits & (F.col("_in") > max_bracket),
-        }))
-        if checked.where(~F.col("_hit") | F.col("_big")).isEmpty():
-            return _rank(data, checked, keys, names)
-        state = _next_brackets(data, sketches, checked, keys, k)
-    # Out of rounds: rank over each group's full range, which is always correct.
-    full = state.withColumns({"_lo": F.lit(float("-inf")), "_hi": F.lit(float("inf"))})
-    return _rank(data, full, keys, names)
+        checked = join_on_keys(state, counts, pk, "left").withColumns({c: F.coalesce(c, F.lit(0)) for c in ("_below", "_in", "_distinct")})
+        hit = (F.col("_below") < F.col("_r1")) & (F.col("_below") + F.col("_in") >= F.col("_r2"))
+        checked = checkpoint(checked.withColumns({"_hit": hit, "_big": hit & (F.col("_distinct") > max_bracket) & (F.col("_m") >= 0)}))
+        open_ = F.col("_big") | ~F.col("_hit")
+        finished.append(checked.where(~open_).select(*pk, "_r1", "_r2", "_frac", "_lo", "_hi"))
+        if checked.where(open_).isEmpty():
+            break
+        state = _next_brackets(data, sketches, checked.where(open_), keys, k)
+    done = finished[0]
+    for more in finished[1:]:
+        done = done.unionByName(more)
+    return _rank_counted(_counted(data, done, keys), keys, names)
 
 
 def _next_brackets(data: DataFrame, sketches: DataFrame, checked: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """Widen the brackets that missed, narrow the ones holding too many values."""
+    """Widen the brackets that missed, narrow the ones holding too many distinct values."""
     pk = [*keys, "_p"]
     margin = 3.0 * kll_rank_error(k)
     # Missed: widen ten-fold around the target on the whole-group sketch.
-    missed = join_on_keys(checked.where(~F.col("_hit")), sketches, keys)
-    pr1 = (F.col("_r1") - 1).cast("double") / F.greatest(F.col("_n") - 1, F.lit(1))
-    pr2 = (F.col("_r2") - 1).cast("double") / F.greatest(F.col("_n") - 1, F.lit(1))
+    missed = join_on_keys(checked.where(~F.col("_hit")), sketches.drop("_n"), keys)
+    numbers = F.greatest(F.kll_sketch_get_n_double("_sk") - 1, F.lit(1)).cast("double")
     wide_m = F.col("_m") * 10
-    lo, hi = _bounds(F.col("_sk"), pr1 - wide_m, pr2 + wide_m, _grid(k))
+    lo, hi = _bounds(F.col("_sk"), (F.col("_r1") - 1) / numbers - wide_m, (F.col("_r2") - 1) / numbers + wide_m, _grid(k))
     widened = missed.withColumns({"_lo": lo, "_hi": hi, "_m": wide_m}).drop("_sk")
     # Too big: sketch only the values inside each bracket and bracket the sub-ranks.
     big = checked.where(F.col("_big"))
     inside = _with_state(data, big.select(*pk, "_lo", "_hi"), keys).where(_side() == 0)
-    sub = _sketch(inside.select(*pk, "_v"), pk, k, DEFAULT_SALTS)
-    narrowed = join_on_keys(big, sub, pk)
-    in_n = F.greatest(F.col("_in") - 1, F.lit(1)).cast("double")
-    a1 = (F.col("_r1") - F.col("_below") - 1).cast("double") / in_n
-    a2 = (F.col("_r2") - F.col("_below") - 1).cast("double") / in_n
-    lo2, hi2 = _bounds(F.col("_sk"), a1 - margin, a2 + margin, _grid(k))
+    narrowed = join_on_keys(big, _sketch(inside.select(*pk, "_v"), pk, k, DEFAULT_SALTS).drop("_n"), pk)
+    numbers = F.greatest(F.kll_sketch_get_n_double("_sk") - 1, F.lit(1)).cast("double")
+    lo, hi = _bounds(
+        F.col("_sk"), (F.col("_r1") - F.col("_below") - 1) / numbers - margin, (F.col("_r2") - F.col("_below") - 1) / numbers + margin, _grid(k)
+    )
     # The new bracket lies inside the old one, so keep the old bounds where the sketch is open-ended.
-    narrowed = narrowed.withColumns({
-        "_lo": F.greatest(lo2, F.col("_lo")),
-        "_hi": F.least(hi2, F.col("_hi")),
-        "_m": F.lit(margin),
-    }).drop("_sk")
-    kept = checked.where(F.col("_hit") & ~F.col("_big"))
+    # A sketch so coarse that its margin covers everything can't narrow it: a margin of -1 says to rank it as it is.
+    new_lo, new_hi = F.greatest(lo, F.col("_lo")), F.least(hi, F.col("_hi"))
+    same = new_lo.eqNullSafe(F.col("_lo")) & new_hi.eqNullSafe(F.col("_hi"))
+    narrowed = narrowed.withColumns({"_lo": new_lo, "_hi": new_hi, "_m": F.when(same, F.lit(-1.0)).otherwise(F.lit(margin))}).drop("_sk")
     cols = [*pk, "_n", "_r1", "_r2", "_frac", "_lo", "_hi", "_m"]
-    out = kept.select(*cols).unionByName(widened.select(*cols)).unionByName(narrowed.select(*cols))
-    return checkpoint(out)
+    return checkpoint(widened.select(*cols).unionByName(narrowed.select(*cols)))
 
 
 def _counted(data: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
@@ -276,10 +264,6 @@ def _rank_counted(counted: DataFrame, keys: list[str], names: list[str]) -> Data
     return picked.groupBy(*keys).agg(*[F.max(F.when(F.col("_p") == i, q)).alias(n) for i, n in enumerate(names)])
 
 
-def _rank(data: DataFrame, state: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    return _rank_counted(_counted(data, state, keys), keys, names)
-
-
 def exact_percentiles(
     values: DataFrame,
     keys: Sequence[str],

@@ -2,13 +2,12 @@
 
 On a cluster the shared folder is ``spark.checkpoint.dir`` (every executor can
 read it and it survives the loss of an executor).  A job reads that setting from
-the session; only when it is unset on a local master does it create its own
-folder, since a machine-local folder is meaningless on a cluster.
+the session; where it is unset, a folder under the session's warehouse serves,
+which the executors can reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +18,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local runs when unset."""
+    """The session's shared checkpoint folder; one under its warehouse where none is set."""
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None)
     if configured:
         return configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="skyfold-"))
+    sc.setCheckpointDir(fs.join(spark.conf.get("spark.sql.warehouse.dir"), "_skyfold"))
     return sc.getCheckpointDir()
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfold.sources import fs
 
 SUFFIX = ".parquet"
-# Parquet files with nanosecond timestamps are read as longs rather than refused.
+# Lets Spark read nanosecond timestamps as longs rather than refuse them.
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
@@ -33,8 +34,17 @@ def output_path(root: str, name: str) -> str:
 
 
 def list_tables(spark: SparkSession, root: str) -> list[str]:
-    """Names of the tables directly under ``root`` (``x.parquet`` entries), sorted."""
-    return sorted(n[: -len(SUFFIX)] for n in fs.list_names(spark, root) if n.endswith(SUFFIX))
+    """Names of the tables directly under ``root``, sorted: whatever ``table_path`` finds.
+
+    These are the entries ``x.parquet``, and folders ``x`` that hold Parquet files.
+    """
+    found = set()
+    for entry in fs.list_names(spark, root):
+        if entry.endswith(SUFFIX):
+            found.add(entry[: -len(SUFFIX)])
+        elif not entry.startswith(("_", ".")) and any(n.endswith(SUFFIX) for n in fs.list_names(spark, fs.join(root, entry))):
+            found.add(entry)
+    return sorted(found)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,39 +56,45 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder, retrying with nanosecond timestamps as longs."""
+    """Read a Parquet file or folder; nanosecond timestamps are cut to microseconds.
+
+    Spark refuses nanosecond columns unless told to read them as longs.  That
+    setting is made in a session of its own, so reads that run at the same time
+    never see it.
+    """
     try:
         return spark.read.parquet(path)
     except Exception as exc:
         if "NANOS" not in str(exc).upper():
             raise
-        previous = spark.conf.get(_NANOS_AS_LONG, "false")
-        spark.conf.set(_NANOS_AS_LONG, "true")
-        try:
-            return spark.read.parquet(path)
-        finally:
-            spark.conf.set(_NANOS_AS_LONG, previous)
-
-
-# Tables scanned with fewer splits than this may be spread; bigger ones never are.
-SPREAD_MAX_PARTITIONS = 256
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a narrow scan over more tasks.
-
-    A file holding a single row group is read by one task however many cores
-    there are; everything up to the first shuffle (cleaning, partial
-    aggregation) then runs serially.  When the scan has fewer partitions than
-    ``min_partitions`` (default: the session's parallelism, capped at
-    ``SPREAD_MAX_PARTITIONS``), one round-robin exchange spreads the rows.  Only
-    a table of at most a few hundred splits can ever be spread, so a large
-    table is never reshuffled.  Column pruning and filters still reach the scan.
-    """
-    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    apart = spark.newSession()
+    apart.conf.set(_NANOS_AS_LONG, "true")
+    rows = spark.read.schema(apart.read.parquet(path).schema).parquet(path)
+    utc = _nanosecond_columns(spark, path)
+    return rows.select(*[_from_nanoseconds(c, utc[c]).alias(c) if c in utc else F.col(f"`{c}`") for c in rows.columns])
+
+
+def _nanosecond_columns(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Top-level nanosecond columns, with whether their values are instants (adjusted to UTC), from one file's footer."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = [n for n in fs.list_names(spark, path) if not n.startswith(("_", "."))] if fs.is_dir(spark, path) else []
+    file = jvm.org.apache.hadoop.fs.Path(fs.join(path, files[0]) if files else path)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(file, conf))
+    try:
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        kinds = {str(f.getName()): str(f.getLogicalTypeAnnotation()) for f in fields}
+    finally:
+        reader.close()
+    return {name: kind.endswith("true)") for name, kind in kinds.items() if kind.startswith("TIMESTAMP(NANOS")}
+
+
+def _from_nanoseconds(name: str, utc: bool) -> Column:
+    column = F.col(f"`{name}`")
+    micros = F.floor(column.cast("decimal(20,0)") / 1000).cast("bigint")
+    if utc:
+        return F.timestamp_micros(micros)
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:

@@ -27,16 +27,21 @@ def test_cleaning_twice_is_cleaning_once(spark):
     assert sorted(once.collect()) == sorted(clean_missing_values(once).collect())
 
 
-def test_lenient_parsing(spark):
-    df = spark.createDataFrame(
-        [("1990-01-01", "2020-01-01 08:30:00"), ("not a date", "bad datetime")], "birth_date string, departure string"
-    )
-    out = parse_dates(df, date_columns=["birth_date"], datetime_columns=["departure"])
-    assert dict(out.dtypes) == {"birth_date": "date", "departure": "timestamp_ntz"}
-    rows = out.collect()
-    assert rows[0].birth_date == dt.date(1990, 1, 1)
-    assert rows[0].departure == dt.datetime(2020, 1, 1, 8, 30)
-    assert rows[1].birth_date is None and rows[1].departure is None
+def test_parsed_types_and_values_that_do_not_match(spark):
+    df = spark.createDataFrame([("1987-12-31", "2022-02-28 23:59:59"), ("31/12/1987", "TBA"), (None, None)], "built string, left_at string")
+    out = parse_dates(df, date_columns=["built"], datetime_columns=["left_at"])
+    assert dict(out.dtypes) == {"built": "date", "left_at": "timestamp_ntz"}
+    assert [tuple(r) for r in out.collect()] == [(dt.date(1987, 12, 31), dt.datetime(2022, 2, 28, 23, 59, 59)), (None, None), (None, None)]
+
+
+def test_a_final_line_break_is_padding(spark):
+    df = spark.createDataFrame([("2024-03-01\n", "2024-03-01 08:30:00\n")], "d string, t string")
+    assert tuple(parse_dates(df, ["d"], ["t"]).first()) == (None, None)
+
+
+def test_only_text_is_parsed(spark):
+    df = spark.createDataFrame([(20240301, dt.date(2024, 3, 1))], "d bigint, t date")
+    assert parse_dates(df, ["d"], ["t"]).collect() == df.collect()
 
 
 def test_strict_layouts(spark):

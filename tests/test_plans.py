@@ -4,6 +4,8 @@ dimension lookups, and results independent of the partition count."""
 from pyspark.sql import functions as F
 
 from skyfold import jobs
+from skyfold.operators.dashboard import filter_selection
+from skyfold.sources import parquet
 
 
 def plan_text(df) -> str:
@@ -30,9 +32,21 @@ def test_master_lookups_are_broadcast(spark, sf001):
     assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
 
 
-def test_filters_reach_the_flight_scan(spark, sf001):
-    plan = plan_text(jobs.selected(spark, sf001))
-    assert "PushedFilters" in plan
+def test_filters_reach_the_scan_of_a_stored_master(spark, sf0001, tmp_path):
+    parquet.write_table(jobs.master(spark, sf0001), str(tmp_path), "master")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        plan = plan_text(filter_selection(parquet.read_table(spark, str(tmp_path), "master"), jobs.SELECTION))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(origin_continent,Europe)" in plan and "EqualTo(airplane_model_family,Airbus)" in plan
+
+
+def test_filter_lists_read_the_flights_once(spark, sf0001):
+    df = jobs.filter_options_job(spark, sf0001)
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert len([line for line in final.splitlines() if "FileScan parquet" in line and "flights.parquet" in line]) == 1
 
 
 def test_result_independent_of_partitions(spark, sf001):

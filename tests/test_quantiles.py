@@ -3,6 +3,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from skyfold.operators import quantiles
 from skyfold.operators.quantiles import exact_percentiles, percentile_summary
 
 
@@ -47,9 +50,34 @@ def test_approximate_option(spark):
 
 
 def test_extra_aggregates_and_empty_groups(spark):
-    from pyspark.sql import functions as F
-
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "g string, v double")
     rows = {r.g: r for r in percentile_summary(df, ["g"], "v", {"med": 0.5}, extra={"rows": F.count(F.lit(1))}).collect()}
     assert (rows["a"].rows, rows["a"].med) == (2, 2.0)
     assert (rows["b"].rows, rows["b"].med) == (1, None)
+
+
+def test_repeats_of_one_value_never_widen_other_brackets(spark, monkeypatch):
+    """A constant column is finished at once; a column of unique values beside it is narrowed, not ranked whole."""
+    ranked = []
+    counted = quantiles._counted
+
+    def recorded(data, state, keys):
+        out = counted(data, state, keys)
+        ranked.append({r["c"]: r["n"] for r in out.where("_s = 0").groupBy("c").agg(F.count("*").alias("n")).collect()})
+        return out
+
+    monkeypatch.setattr(quantiles, "_counted", recorded)
+    rows = spark.range(60_000).select(F.explode(F.array(
+        F.struct(F.lit("same").alias("c"), F.lit(7.0).alias("v")), F.struct(F.lit("unique").alias("c"), F.col("id").cast("double").alias("v"))
+    )).alias("x")).select("x.*")
+    found = quantiles.percentile_summary(rows, ["c"], "v", {"q": 0.5}, k=200, max_bracket=500)
+    assert {r.c: r.q for r in found.collect()} == {"same": 7.0, "unique": 29_999.5}
+    assert all(counts["same"] == 1 and counts["unique"] <= 1000 for counts in ranked)
+
+
+def test_nan_ranks_above_every_number(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [("a", v) for v in (1.0, 2.0, 3.0, nan, nan)] + [("b", v) for v in (1.0, nan, nan)] + [("c", v) for v in (inf, -inf, 0.5)] + [("d", None), ("e", nan)]
+    found = quantiles.percentile_summary(spark.createDataFrame(rows, "c string, v double"), ["c"], "v", {"q": 0.5})
+    got = {r.c: r.q for r in found.collect()}
+    assert (got["a"], got["c"], got["d"]) == (3.0, 0.5, None) and got["b"] != got["b"] and got["e"] != got["e"]

@@ -1,7 +1,13 @@
+import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 import pytest
 
+from skyfold.operators.clean import scan_clean_table
+from skyfold.plans.build import clean_raw_tables
 from skyfold.plans.contracts import missing_outputs, validate_output, validate_outputs
 from skyfold.sources import fs, parquet
 
@@ -61,11 +67,22 @@ def test_validate_output(spark, tmp_path):
     assert "revenue_by_month" in missing_outputs(spark, str(tmp_path))
 
 
-def test_spread_only_narrow_scans(spark, tmp_path):
-    root = str(tmp_path)
-    parquet.write_table(spark.range(100).coalesce(1), root, "one")
-    narrow = parquet.read_table(spark, root, "one")
-    assert parquet.spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(0, 100, 1, 16)
-    assert parquet.spread(wide, 4) is wide
-    assert sorted(r.id for r in parquet.spread(narrow, 4).collect()) == list(range(100))
+def test_nanosecond_timestamps_are_kept(spark, tmp_path):
+    moments = [dt.datetime(2024, 3, 10, 2, 30, 1, 123456), None, dt.datetime(1950, 1, 1, 0, 0, 0, 1)]
+    for unit in ("us", "ns"):
+        (tmp_path / unit).mkdir()
+        columns = {"departure": pa.array(moments, pa.timestamp(unit)), "seen": pa.array(moments, pa.timestamp(unit, "UTC")), "n": pa.array([1, 2, 3], pa.int64())}
+        pq.write_table(pa.table(columns), tmp_path / unit / "flights.parquet")
+    read = {unit: parquet.read_table(spark, str(tmp_path / unit), "flights") for unit in ("us", "ns")}
+    assert read["ns"].dtypes == read["us"].dtypes and read["ns"].collect() == read["us"].collect()
+    scanned = [scan_clean_table(spark, str(tmp_path / u / "flights.parquet"), datetime_columns=["departure"]).collect() for u in ("us", "ns")]
+    assert scanned[0] == scanned[1] and scanned[1][0].departure == moments[0]
+
+
+def test_tables_are_found_as_files_and_as_folders(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "plain"))
+    spark.range(3).write.parquet(str(tmp_path / "suffixed.parquet"))
+    (tmp_path / "notes").mkdir()
+    assert parquet.list_tables(spark, str(tmp_path)) == ["plain", "suffixed"]
+    report, _ = clean_raw_tables(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r.table: r.rows for r in report.collect()} == {"plain": 2, "suffixed": 3}

@@ -48,7 +48,7 @@ def test_approx_category_medians_have_near_ranks(spark, sf001):
 
 
 def test_clean_raw_tables_law(spark, sf0001, tmp_path):
-    first, cleaned = build.clean_raw_tables(spark, sf0001, str(tmp_path / "once"))
+    first, cleaned = build.clean_raw_tables(spark, sf0001, str(tmp_path / "once"), tables=build.RAW_TABLES)
     again, _ = build.clean_raw_tables(spark, str(tmp_path / "once"), str(tmp_path / "twice"),
                                       tables=[f"{t}_clean" for t in cleaned])
     rows = {r.table: (r.rows, r.columns) for r in first.collect()}

@@ -72,6 +72,15 @@ def flight_master_job(spark: SparkSession, root: str) -> DataFrame:
     return master(spark, root)
 
 
+def revenue_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets and revenue by route, month and class, from which the revenue outputs roll up."""
+    total = lambda column: F.coalesce(F.col(column).cast("double"), F.lit(0.0))
+    return metrics.revenue_cube(tickets_clean(spark, root)).select(
+        "route_code", "year", "month", "class", F.col("n").alias("n_tickets"), total("amount").alias("total_revenue"),
+        total("price_sum").alias("total_price"), F.col("price_n").alias("n_prices"),
+    )
+
+
 def flights_by_route_job(spark: SparkSession, root: str) -> DataFrame:
     return metrics.flights_by_route(master(spark, root))
 

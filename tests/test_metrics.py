@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from skyfold import jobs
 from skyfold.operators.metrics import (
     fleet_maintenance,
     flights_by_continent,
@@ -95,3 +96,13 @@ def test_numeric_summary(spark):
     x = rows[2]
     assert (x.n_rows, x.avg_price, x.median_price, x.min_price, x.max_price) == (4, 2.5, 2.5, 1.0, 4.0)
     assert rows[0].n_rows == 1 and rows[0].median_price is None
+
+
+def test_revenue_cube_adds_up_to_the_outputs(spark, sf0001):
+    cube = jobs.revenue_cube_job(spark, sf0001)
+    by_class = {r["class"]: r for r in jobs.revenue_by_class_job(spark, sf0001).collect()}
+    sums = cube.groupBy("class").agg(F.sum("n_tickets").alias("n"), F.sum("total_revenue").alias("r"), F.sum("total_price").alias("p"), F.sum("n_prices").alias("k")).collect()
+    assert len(sums) == len(by_class)
+    for r in sums:
+        out = by_class[r["class"]]
+        assert r.n == out.n_tickets and abs(r.r - out.total_revenue) < 0.01 and abs(r.p / r.k - out.avg_ticket_price) < 1e-6

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 VERSION = "WARC/1.1\r\n"
 SEGMENT_BYTES, CHUNK_BYTES = 32 << 10, 8 << 10
+#: Content that a task gathers before it hands rows on.
+BATCH_BYTES = 4 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 #: Not part of the standard: the length of the payload that a revisit record leaves out.
@@ -161,11 +163,12 @@ def payload(block: bytes) -> tuple[bytes, bool]:
 
 def _finished(part: dict, block: bytes | None, whole: bool = True) -> tuple:
     if part["type"] == "revisit":
-        content, length = None, part["stated_bytes"]
+        content, length, digest = None, part["stated_bytes"], part["digest"]
     else:
         content, framed = payload(block or b"")
         length, whole = len(content), whole and framed and block is not None
-    return part["id"], part["type"], part["uri"], part["refers_to"], part["digest"], length, content, whole
+        digest = base64.b32encode(hashlib.sha1(content).digest()).decode()
+    return part["id"], part["type"], part["uri"], part["refers_to"], digest, length, content, whole
 
 
 def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
@@ -176,29 +179,34 @@ def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the archives under ``path``, segments put together.
 
-    Columns: id, type, uri, refers_to, payload_digest (as the archive states it),
-    payload_bytes, payload, complete.  A revisit has no payload, but its length
-    where the archive states it.  ``complete`` is false when a segment is missing,
+    Columns: id, type, uri, refers_to, payload_digest (SHA-1 of the payload in
+    base32), payload_bytes, payload, complete.  A revisit has no payload, but its
+    digest and length where the archive states them.  ``complete`` is false when a segment is missing,
     the total length is wrong or a record or its framing ends early; the payload
     is then what is there.
     """
     rows = spark.read.option("lineSep", VERSION).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
-        for part in _parts(pair for batch in batches for pair in zip(batch["file"].to_pylist(), batch["value"].to_pylist())):
-            found.append(part)
-            size += len(part[-1] or b"")
-            if size > 16 << 20:
-                yield _batch(found, PART)
-                found, size = [], 0
-        yield _batch(found, PART)
-
-    parts = rows.mapInArrow(parsed, PART)
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        names = [column.split()[0] for column in PART.split(", ")]
+        pairs = (pair for batch in batches for pair in zip(batch["file"].to_pylist(), batch["value"].to_pylist()))
+        return (dict(zip(names, part)) for part in _parts(pairs))
+
+    def gathered(found: Iterator[tuple], columns: str, content: int) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in found:
+            held.append(row)
+            size += len(row[content] or b"")
+            if size > BATCH_BYTES:
+                yield _batch(held, columns)
+                held, size = [], 0
+        yield _batch(held, columns)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _batch([_finished(part, part["block"]) for part in batch.to_pylist()], RECORD)
+        return gathered((_finished(p, p["block"]) for p in parts(batches) if p["segment"] is None), RECORD, -2)
+
+    def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gathered((tuple(p.values()) for p in parts(batches) if p["segment"] is not None), PART, -1)
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,23 +220,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 records += [found] * sum(part["segment"] == segments[0]["segment"] for part in segments)
             yield _batch(records, RECORD)
 
-    segments = F.struct("segment", *(c for c in parts.columns if c != "segment"))
-    grouped = parts.where("segment is not null").groupBy("id").agg(F.sort_array(F.collect_list(segments)).alias("segments"))
-    return parts.where("segment is null").mapInArrow(whole, RECORD).union(grouped.select("segments").mapInArrow(joined, RECORD))
+    pieces = rows.mapInArrow(segmented, PART)
+    segments = F.struct("segment", *(c for c in pieces.columns if c != "segment"))
+    grouped = pieces.groupBy("id").agg(F.sort_array(F.collect_list(segments)).alias("segments"))
+    return rows.mapInArrow(whole, RECORD).union(grouped.select("segments").mapInArrow(joined, RECORD))
 
 
 def page_report(records: DataFrame) -> DataFrame:
-    """What the records say of each archived page: page_id, payload_bytes, payload_digest, record_type, refers_to (a page id), complete.
-
-    The digest of a response is that of the payload read; a revisit's is as stated.
-    """
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [stated if p is None else base64.b32encode(hashlib.sha1(p).digest()).decode() for p, stated in zip(batch["payload"].to_pylist(), batch["payload_digest"].to_pylist())]
-            yield pa.record_batch([batch["id"], batch["payload_bytes"], pa.array(found, pa.string()), batch["type"], batch["refers_to"], batch["complete"]],
-                                  names=["id", "payload_bytes", "payload_digest", "record_type", "refers_to", "complete"])
-
+    """What the records say of each archived page: page_id, payload_bytes, payload_digest, record_type, refers_to (a page id), complete."""
     page = lambda column: F.expr(f"try_cast(substring_index({column}, ':', -1) as bigint)")
-    found = records.mapInArrow(digests, "id string, payload_bytes long, payload_digest string, record_type string, refers_to string, complete boolean")
-    return found.select(page("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "complete")
+    return records.select(
+        page("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"), "complete"
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import clean, dashboard, enrich, joins, metrics, profiling
+from skyfold.operators import clean, dashboard, enrich, joins, metrics, profiling, ticket_reports
 from skyfold.plans import build, contracts
 from skyfold.rules import JOB_REFERENCE_DATE, RAW_TABLES, Rules
 from skyfold.session import new_work_dir
@@ -109,6 +109,52 @@ def revenue_by_class_job(spark: SparkSession, root: str) -> DataFrame:
     return metrics.revenue_by_class(tickets_clean(spark, root))
 
 
+# --- reports through tickets ---------------------------------------------------
+
+def published(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as table ``name`` to a fresh folder and read back."""
+    spark = df.sparkSession
+    return parquet.read_path(spark, parquet.write_table(df, new_work_dir(spark, name), name))
+
+
+def passenger_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, spending and preferred cabin per passenger, written for reuse."""
+    activity = ticket_reports.passenger_activity(cleaned(spark, root, "passengers"), tickets_clean(spark, root), JOB_RULES)
+    return published(activity, "passenger_activity")
+
+
+def passenger_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, tickets and revenue by country, age group and VIP card."""
+    segments = ticket_reports.passenger_segments(cleaned(spark, root, "passengers"), tickets_clean(spark, root), JOB_RULES)
+    return published(segments, "passenger_segments")
+
+
+def fleet_capacity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Seats offered, tickets sold, hours, fuel and revenue per aircraft."""
+    planes, flights, routes = (cleaned(spark, root, name) for name in ("airplanes", "flights", "routes"))
+    return published(ticket_reports.fleet_capacity(planes, flights, routes, tickets_clean(spark, root), JOB_RULES), "fleet_capacity")
+
+
+def route_efficiency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per kilometre, fare per minute and tickets per flight of every route."""
+    routes, flights = cleaned(spark, root, "routes"), cleaned(spark, root, "flights")
+    return published(ticket_reports.route_efficiency(routes, flights, tickets_clean(spark, root)), "route_efficiency")
+
+
+def airport_tax_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket taxes and their share of revenue per origin airport."""
+    routes, airports = cleaned(spark, root, "routes"), cleaned(spark, root, "airports")
+    return published(ticket_reports.airport_tax_impact(tickets_clean(spark, root), routes, airports), "airport_tax_impact")
+
+
+def reconcile_tickets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check all tickets, write the valid and the quarantined ones, and return the quarantine."""
+    tables = [cleaned(spark, root, name) for name in ("tickets", "passengers", "flights", "routes")]
+    checked = published(ticket_reports.ticket_problems(*tables), "tickets_checked")
+    published(checked.where("size(problems) = 0").drop("problems"), "tickets_valid")
+    return published(checked.where("size(problems) > 0"), "tickets_quarantined")
+
+
 # --- cleaning ----------------------------------------------------------------
 
 def clean_missing_values_job(spark: SparkSession, root: str) -> DataFrame:

@@ -33,8 +33,9 @@ HEX = re.compile(rb"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
 DECODED = "decoded_"
 
-PERCENT = re.compile(rb"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-ESCAPED = re.compile(rb"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+# Possessive, and begun only where a run begins, so that very long words take linear time.
+PERCENT = re.compile(rb"(?<![^\s%])[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)++")
+ESCAPED = re.compile(rb"(?<![^\s\\])[^\s\\]*+(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*+)++")
 BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 PERCENT_CODE = re.compile(rb"%([0-9A-Fa-f]{2})")
 ESCAPE_CODE = re.compile(rb"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")

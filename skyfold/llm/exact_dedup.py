@@ -73,7 +73,7 @@ def fold(rows: pa.Table, text: str, order: str) -> pa.Table:
     table, kept, totals, best = ContentTable(len(contents)), [], [], []
     for row, (digest, text_content) in enumerate(zip(digests, contents)):
         entry = table.number(digest, text_content)
-        rank = (-lengths[row], ids[row] is None, ids[row] or 0)
+        rank = (-lengths[row], ids[row] is None, ids[row])
         if entry == len(kept):
             kept.append(row)
             totals.append(copies[row])

@@ -159,9 +159,11 @@ def pack(
 
     counts = ready.groupBy("lane", "source").agg(F.sum("tokens").alias("tokens"))
     if shares is None:
+        unnamed = F.lit(False)
         totals = counts.groupBy("source").agg(F.sum("tokens").alias("share"))
         share = F.col("share") / F.lit(totals.agg(F.sum("share")).first()[0] or 1)
     else:
+        unnamed = ~F.col("source").isin([s for s, v in shares.items() if v])
         totals = spark.createDataFrame([(s, float(v)) for s, v in shares.items()], "source string, share double")
         share = F.coalesce("share", F.lit(0.0)) / (sum(shares.values()) or 1)
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -172,7 +174,8 @@ def pack(
         "lane", "source", share.alias("share"), (share * F.col("all") - F.col("sent")).alias("deficit")
     )
     rows = ready.withColumn("place", F.xxhash64("row")).unionByName(carried, allowMissingColumns=True)
-    rows = rows.repartitionById(lanes, F.col("lane")).sortWithinPartitions(F.col("share").isNull(), "place")
+    # Shares first; sources without one last, so that they needn't wait in memory.
+    rows = rows.repartitionById(lanes, F.col("lane")).sortWithinPartitions(F.col("share").isNull(), unnamed, "place")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, sequences = Mixer(), None

@@ -42,6 +42,11 @@ def test_repeated_rows_and_null_ids(spark):
     assert [row.kept for row in copy_groups(docs).orderBy(F.desc("doc_id"), "text_sha256").collect()].count(True) == 3
 
 
+def test_ids_may_be_text(spark):
+    docs = spark.createDataFrame([("b", "one"), ("", "one"), (None, "one")], "doc_id string, text string").coalesce(1)
+    assert drop_copies(docs).collect() == [("", "one")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert copy_groups(docs).collect() == [] and drop_copies(docs).collect() == []

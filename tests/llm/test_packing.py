@@ -79,4 +79,9 @@ def test_the_end_needs_no_padding(tokens):
 def test_given_shares_and_an_empty_table(spark):
     docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("a few words here").alias("text"), (F.col("id") % 3).alias("source"))
     assert pack(docs, tokenizer_file(NAME), {"0": 3.0, "1": 1.0}).agg(F.sum("length")).first()[0] == 1500
+    # Source 2 has no share, so within a lane its pieces come after all others.
+    by_lane = defaultdict(list)
+    for row in pack(docs, tokenizer_file(NAME), {"0": 3.0, "1": 1.0}).collect():
+        by_lane[row.sequence_id >> 32].append((row.sequence_id, row.offset, row.doc_id % 3 == 2))
+    assert all([last for *_, last in sorted(pieces)] == sorted(last for *_, last in pieces) for pieces in by_lane.values())
     assert pack(docs.limit(0), tokenizer_file(NAME)).collect() == []

@@ -25,11 +25,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from skyfold.llm.tokens import byte_alphabet, fragment_ids, shared_tokenizer
+from skyfold.llm.tokens import FragmentIds, byte_alphabet, fragment_ids, shared_tokenizer
 
 SPACES = b"\t\n\x0b\x0c\r "
+#: Bytes of rows that a task turns into tokens or texts at a time.
+PART_BYTES = 4 << 20
+IDS, DECODED = T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())
 
 
 @lru_cache(1)
@@ -64,6 +68,30 @@ def fragments(text: bytes, cut: np.ndarray) -> Iterator[bytes]:
     return map(text.__getitem__, map(slice, [0, *at], [*at, len(text)]))
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of about ``PART_BYTES``."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
+def token_ids(texts: pa.Array, known: FragmentIds, cut: np.ndarray) -> pa.ListArray:
+    """The token ids of each text."""
+    ids = [b"".join(map(known.__getitem__, fragments(text, cut))) if text else b"" for text in texts.cast(pa.binary()).to_pylist()]
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
+
+
+def spelled(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The text of each list of token ids; ``tokens`` holds the bytes of every token."""
+    found = tokens.take(ids.flatten())
+    # The bytes of an Arrow array lie end to end, which is the text.
+    data = memoryview(found.buffers()[2] or b"")
+    places = np.append(0, np.cumsum(pc.binary_length(found).fill_null(0)))
+    ends = places[np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0)))].tolist()
+    return pa.array([str(data[start:end], "utf-8", "replace") for start, end in zip(ends, ends[1:])], pa.string())
+
+
 def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The id of every row and ``ids``, the token ids of its whole text.
 
@@ -76,14 +104,10 @@ def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", id_col:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, cut = fragment_ids(shared.value), cuts(shared.value)
-        for batch in batches:
-            ids = [b"".join(map(known.__getitem__, fragments(text, cut))) if text else b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
-            yield pa.record_batch([batch["id"], lists], names=["id", "ids"])
+        for batch in parts(batches):
+            yield pa.record_batch([batch["id"], token_ids(batch["text"], known, cut)], names=["id", "ids"])
 
-    schema = T.StructType([slim.schema["id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return slim.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)
+    return slim.mapInArrow(encoded, T.StructType([slim.schema["id"], IDS])).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids") -> DataFrame:
@@ -93,22 +117,33 @@ def decode(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids") -> Dat
     """
     shared = shared_tokenizer(encoded.sparkSession, tokenizer_json)
     at = encoded.columns.index(ids_col)
-    schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
+    schema = T.StructType([*encoded.schema.fields, DECODED])
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary(shared.value).__getitem__
-        for batch in batches:
-            texts = [b"".join(map(token, ids.values.to_numpy(zero_copy_only=False).tolist())) if ids.is_valid else b"" for ids in batch.column(at)]
-            texts = pa.array([text.decode("utf-8", "replace") for text in texts], pa.string())
-            yield pa.record_batch([*batch.columns, texts], names=schema.names)
+        tokens = pa.array(vocabulary(shared.value), pa.binary())
+        for batch in parts(batches):
+            yield pa.record_batch([*batch.columns, spelled(batch.column(at), tokens)], names=schema.names)
 
     return encoded.mapInArrow(decoded, schema)
 
 
 def round_trip(docs: DataFrame, tokenizer_json: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """Per row its token count, the digest of its ids (decimal, joined by commas) and the digest of the decoded text."""
-    return decode(encode(docs, tokenizer_json, text_col, id_col), tokenizer_json).select(
-        id_col,
+    """Per row its token count, the digest of its ids (decimal, joined by commas) and the digest of the decoded text.
+
+    Texts are encoded and decoded by the same worker, so a task needs only one.
+    """
+    shared = shared_tokenizer(docs.sparkSession, tokenizer_json)
+    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = T.StructType([slim.schema["id"], IDS, DECODED])
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, cut, tokens = fragment_ids(shared.value), cuts(shared.value), pa.array(vocabulary(shared.value), pa.binary())
+        for batch in parts(batches):
+            ids = token_ids(batch["text"], known, cut)
+            yield pa.record_batch([batch["id"], ids, spelled(ids, tokens)], names=schema.names)
+
+    return slim.mapInArrow(both, schema).select(
+        F.col("id").alias(id_col),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -5,7 +5,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from skyfold.llm.bpe import cuts, fragments, round_trip
+from skyfold.llm.bpe import cuts, decode, encode, fragments, round_trip
 from skyfold.llm.tokens import FragmentIds, tokenizer_file
 
 NAME = "byte_bpe_50k.json"
@@ -41,3 +41,14 @@ def test_round_trip(spark, library):
         expected.append((i, len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False))))
     assert sorted(map(tuple, round_trip(docs, tokenizer_file(NAME)).collect())) == sorted(expected)
     assert round_trip(docs.limit(0), tokenizer_file(NAME)).collect() == []
+
+
+def test_encode_and_decode_apart(spark, library):
+    docs = spark.createDataFrame([(1, "é word"), (2, "漢 字")], "doc_id long, text string")
+    ids = {row.doc_id: row.ids for row in encode(docs, tokenizer_file(NAME)).collect()}
+    assert ids == {1: library.encode("é word").ids, 2: library.encode("漢 字").ids}
+    # A lone first byte of a character, an empty list and none at all.
+    rows = spark.createDataFrame([(ids[1], "a"), (ids[2], "b"), ([library.token_to_id("Ã")], "c"), ([], "d"), (None, "e")], "ids array<int>, text string")
+    found = decode(rows, tokenizer_file(NAME))
+    assert found.columns == ["ids", "text", "decoded"]
+    assert {row.text: row.decoded for row in found.collect()} == {"a": "é word", "b": "漢 字", "c": "\ufffd", "d": "", "e": ""}

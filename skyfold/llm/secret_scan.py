@@ -1,12 +1,14 @@
 """Secrets in texts, also inside encoded layers.
 
 A text is scanned for assignments (``password = ...``), access keys and long hex
-strings.  Parts that look URL-encoded, Unicode-escaped, base64-encoded or
-compressed are decoded and put on a worklist as layers of their own, which are
-scanned and unwrapped in the same way until nothing new appears.  A layer whose
-content was met before is skipped, so no cycle can keep the list busy.  Every
-layer remembers which bytes of the text each of its bytes came from, so a find
-in any depth is a span of the text itself.
+strings.  Parts that look base64-encoded or compressed are decoded and put on a
+worklist as layers of their own, which are scanned and unwrapped in the same way
+until nothing new appears.  URL and Unicode escapes are replaced in the whole
+layer at once, since a secret may be escaped in part only; of the result, just
+what touches a replaced escape is new.  A layer whose content was met before is
+skipped, so no cycle can keep the list busy.  Every layer remembers which bytes
+of the text each of its bytes came from, so a find in any depth is a span of the
+text itself.
 
 Compressed layers are unpacked and scanned in overlapping parts of bounded size.
 """
@@ -33,27 +35,31 @@ HEX = re.compile(rb"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
 DECODED = "decoded_"
 
-# Possessive, and begun only where a run begins, so that very long words take linear time.
-PERCENT = re.compile(rb"(?<![^\s%])[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)++")
-ESCAPED = re.compile(rb"(?<![^\s\\])[^\s\\]*+(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*+)++")
 BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
-PERCENT_CODE = re.compile(rb"%([0-9A-Fa-f]{2})")
-ESCAPE_CODE = re.compile(rb"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-UNPACKERS = {
-    b"\x1f\x8b": lambda: zlib.decompressobj(31), b"\x78\x01": zlib.decompressobj, b"\x78\x5e": zlib.decompressobj, b"\x78\x9c": zlib.decompressobj,
-    b"\x78\xda": zlib.decompressobj, b"BZ": bz2.BZ2Decompressor, b"\xfd7": lzma.LZMADecompressor,
-}
+# An escape whose first character is escaped itself, however often, is resolved in one go.
+ESCAPE = re.compile(rb"%(?:25)*([0-9A-Fa-f]{2})|\\(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+STREAM = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda]")
+UNPACKERS = {b"\x1f": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
+# Compressed data is fed in small pieces, so that what precedes a damaged place is scanned.
+FEED_BYTES = 256
 PART_BYTES, OVERLAP_BYTES = 16 << 20, 1 << 16
 
 SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 
 
 class Layer(NamedTuple):
-    """Decoded content; ``starts`` and ``ends`` give for each byte its span in the text (one entry: the same for all)."""
+    """Decoded content; ``starts`` and ``ends`` give for each byte its span in the text (one entry: the same for all).
+
+    ``new`` marks the bytes that the layer around this one doesn't have (None: all).
+    """
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
+    new: np.ndarray | None = None
+
+    def touches_new(self, start: int, end: int) -> bool:
+        return self.new is None or bool(self.new[max(0, start - 1):end + 1].any())
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if len(self.starts) == 1:
@@ -81,27 +87,28 @@ def base_spans(data: bytes) -> Iterator[tuple[str, int, int]]:
         yield "hex", *found.span()
 
 
-def _replaced(layer: Layer, start: int, end: int, code: re.Pattern) -> Layer:
-    """The part of ``layer`` with its escape codes replaced by the characters they stand for."""
-    data, starts, ends, at = bytearray(), [], [], start
-    for found in [*code.finditer(layer.data, start, end), None]:
-        upto = found.start() if found else end
-        data += layer.data[at:upto]
-        starts += range(at, upto)
-        ends += range(at + 1, upto + 1)
-        if found:
-            at = found.end()
-            digits = found[found.lastindex]
-            value = bytes.fromhex(digits.decode()) if len(digits) == 2 else chr(int(digits, 16)).encode("utf-8", "replace")
-            data += value
-            starts += [found.start()] * len(value)
-            ends += [at] * len(value)
-    return layer.within(bytes(data), starts, ends)
+def _unescaped(layer: Layer) -> Layer:
+    """``layer`` with all its escapes replaced by the characters they stand for."""
+    # By turns what is between two escapes and what an escape stands for, each with its place in the layer.
+    parts, first, last, at = [], [], [], 0
+    for found in ESCAPE.finditer(layer.data):
+        digits = found[found.lastindex]
+        value = bytes.fromhex(digits.decode()) if len(digits) == 2 else chr(int(digits, 16)).encode("utf-8", "replace")
+        parts += [layer.data[at:found.start()], value]
+        first += [at, found.start()]
+        last += [found.start(), found.end()]
+        at = found.end()
+    parts, first, last = [*parts, layer.data[at:]], [*first, at], [*last, len(layer.data)]
+    lengths = np.array([len(part) for part in parts])
+    new = np.repeat(np.arange(len(parts)) % 2 == 1, lengths)
+    inside = np.arange(len(new)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    starts = np.repeat(first, lengths) + np.where(new, 0, inside)
+    return layer.within(b"".join(parts), starts, np.where(new, np.repeat(last, lengths), starts + 1))._replace(new=new)
 
 
 def _readable(data: bytes) -> bool:
     """Whether decoded bytes are text or a compressed stream rather than chance."""
-    if data[:2] in UNPACKERS:
+    if STREAM.match(data):
         return True
     try:
         return data.decode().isprintable() or not data.translate(None, bytes(range(32, 127)) + b"\t\r\n")
@@ -119,35 +126,53 @@ def _base64(layer: Layer, start: int, end: int) -> Layer | None:
     return layer.within(data, first, np.minimum(first + 2, end))
 
 
-def _unpacked(layer: Layer) -> Iterator[Layer]:
-    """The content of a compressed layer in parts; what can't be unpacked ends it."""
-    unpacker, data, before = UNPACKERS[layer.data[:2]](), layer.data, b""
-    place = np.array([layer.starts.min()]), np.array([layer.ends.max()])
+def _stream(data: bytes, at: int) -> Iterator[tuple[bytes, int, bool]]:
+    """The content of the compressed stream at ``at`` in pieces, each with the place reached and whether the stream ends there."""
+    unpacker = UNPACKERS[data[at:at + 1]]()
     try:
         while not unpacker.eof:
-            part = unpacker.decompress(data, PART_BYTES)
-            data = getattr(unpacker, "unconsumed_tail", b"")
-            if not part:
+            piece = data[at:at + FEED_BYTES] if getattr(unpacker, "needs_input", True) else b""
+            if not piece and getattr(unpacker, "needs_input", True):
                 return
-            yield Layer(before + part, *place)
-            before = part[-OVERLAP_BYTES:]
+            at += len(piece)
+            content = unpacker.decompress(piece, PART_BYTES)
+            yield content, at - len(unpacker.unused_data), unpacker.eof
     except (zlib.error, lzma.LZMAError, OSError, EOFError):
         return
 
 
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """The content of the compressed streams in a layer, in parts; what can't be unpacked ends a stream."""
+    at = 0
+    while found := STREAM.search(layer.data, at):
+        start, at = found.span()
+        if not layer.touches_new(start, at):
+            continue
+        end = start
+        for _, end, ended in _stream(layer.data, start):
+            at = end if ended else at
+        if end == start:
+            continue
+        first, last = layer.span(start, end)
+        place = np.array([first]), np.array([last])
+        before, held, size = b"", [], 0
+        for content, reached, _ in _stream(layer.data, start):
+            held.append(content)
+            size += len(content)
+            if size >= PART_BYTES or reached == end:
+                part = b"".join([before, *held])
+                yield Layer(part, *place)
+                before, held, size = part[-OVERLAP_BYTES:], [], 0
+
+
 def unwrapped(layer: Layer) -> Iterator[Layer]:
     """The layers that are encoded directly in ``layer``."""
-    if layer.data[:2] in UNPACKERS:
-        yield from _unpacked(layer)
-    if b"%" in layer.data:
-        for found in PERCENT.finditer(layer.data):
-            yield _replaced(layer, *found.span(), PERCENT_CODE)
-    if b"\\" in layer.data:
-        for found in ESCAPED.finditer(layer.data):
-            yield _replaced(layer, *found.span(), ESCAPE_CODE)
+    yield from _unpacked(layer)
     for found in BASE64.finditer(layer.data):
-        if decoded := _base64(layer, *found.span()):
+        if layer.touches_new(*found.span()) and (decoded := _base64(layer, *found.span())):
             yield decoded
+    if ESCAPE.search(layer.data):
+        yield _unescaped(layer)
 
 
 def secret_spans(text: bytes) -> list[tuple[str, int, int]]:
@@ -157,7 +182,7 @@ def secret_spans(text: bytes) -> list[tuple[str, int, int]]:
     what they were decoded from.
     """
     found = set(base_spans(text))
-    places = np.arange(len(text) + 1) if b"%" in text or b"\\" in text or BASE64.search(text) else None
+    places = np.arange(len(text) + 1) if ESCAPE.search(text) or BASE64.search(text) else None
     if places is not None:
         work, met = [unwrapped(Layer(text, places[:-1], places[1:]))], {hashlib.sha256(text).digest()}
         while work:
@@ -166,7 +191,7 @@ def secret_spans(text: bytes) -> list[tuple[str, int, int]]:
                 work.pop()
             elif (digest := hashlib.sha256(layer.data + b"%d" % layer.starts[0]).digest()) not in met:
                 met.add(digest)
-                found |= {(DECODED + kind, *layer.span(start, end)) for kind, start, end in base_spans(layer.data)}
+                found |= {(DECODED + kind, *layer.span(start, end)) for kind, start, end in base_spans(layer.data) if layer.touches_new(start, end)}
                 work.append(unwrapped(layer))
     if found and not text.isascii():
         points = np.cumsum([0, *((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])

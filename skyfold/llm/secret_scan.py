@@ -106,22 +106,10 @@ def _unescaped(layer: Layer) -> Layer:
     return layer.within(b"".join(parts), starts, np.where(new, np.repeat(last, lengths), starts + 1))._replace(new=new)
 
 
-def _readable(data: bytes) -> bool:
-    """Whether decoded bytes are text or a compressed stream rather than chance."""
-    if STREAM.match(data):
-        return True
-    try:
-        return data.decode().isprintable() or not data.translate(None, bytes(range(32, 127)) + b"\t\r\n")
-    except UnicodeDecodeError:
-        return False
-
-
-def _base64(layer: Layer, start: int, end: int) -> Layer | None:
+def _base64(layer: Layer, start: int, end: int) -> Layer:
     whole = (end - start) - ((end - start) % 4 == 1)
     coded = layer.data[start:start + whole].translate(bytes.maketrans(b"-_", b"+/"))
     data = base64.b64decode(coded + b"=" * (-whole % 4))
-    if not _readable(data):
-        return None
     first = start + np.arange(len(data)) * 4 // 3
     return layer.within(data, first, np.minimum(first + 2, end))
 
@@ -169,8 +157,8 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
     """The layers that are encoded directly in ``layer``."""
     yield from _unpacked(layer)
     for found in BASE64.finditer(layer.data):
-        if layer.touches_new(*found.span()) and (decoded := _base64(layer, *found.span())):
-            yield decoded
+        if layer.touches_new(*found.span()):
+            yield _base64(layer, *found.span())
     if ESCAPE.search(layer.data):
         yield _unescaped(layer)
 

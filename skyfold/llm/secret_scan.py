@@ -35,11 +35,16 @@ HEX = re.compile(rb"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
 DECODED = "decoded_"
 
-BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+# As long as the shortest secret when encoded (token=abcd1234), or shorter lines that may be so together.
+# Possessive, and begun only where a run begins, so that very long words take linear time.
+BASE64_CHARS = 19
+BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{%d,}+(?:%b)*+|[A-Za-z0-9+/_-]++(?:%b)++)" % (BASE64_CHARS, *[rb"[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++"] * 2))
 # An escape whose first character is escaped itself, however often, is resolved in one go.
 ESCAPE = re.compile(rb"%(?:25)*([0-9A-Fa-f]{2})|\\(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 STREAM = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda]")
 UNPACKERS = {b"\x1f": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
+# A layer without any of these has neither secrets nor layers of its own.
+SIGNS = re.compile(b"|".join([b"(?i:%b)" % b"|".join(ASSIGN_HINTS), ACCESS.pattern, HEX.pattern, ESCAPE.pattern, STREAM.pattern, BASE64.pattern]))
 # Compressed data is fed in small pieces, so that what precedes a damaged place is scanned.
 FEED_BYTES = 256
 PART_BYTES, OVERLAP_BYTES = 16 << 20, 1 << 16
@@ -106,12 +111,19 @@ def _unescaped(layer: Layer) -> Layer:
     return layer.within(b"".join(parts), starts, np.where(new, np.repeat(last, lengths), starts + 1))._replace(new=new)
 
 
-def _base64(layer: Layer, start: int, end: int) -> Layer:
-    whole = (end - start) - ((end - start) % 4 == 1)
-    coded = layer.data[start:start + whole].translate(bytes.maketrans(b"-_", b"+/"))
-    data = base64.b64decode(coded + b"=" * (-whole % 4))
-    first = start + np.arange(len(data)) * 4 // 3
-    return layer.within(data, first, np.minimum(first + 2, end))
+def _base64(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """What a run of base64, line breaks aside, stands for when begun at each of its first four characters, as a name or path may precede it."""
+    run = layer.data[start:end]
+    coded = run.translate(bytes.maketrans(b"-_", b"+/"), b" \t\r\n")
+    if len(coded) < BASE64_CHARS:
+        return
+    for skipped in range(4):
+        whole = len(coded) - ((len(coded) - skipped) % 4 == 1)
+        data = base64.b64decode(coded[skipped:whole] + b"=" * ((skipped - whole) % 4))
+        if SIGNS.search(data):
+            places = start + np.flatnonzero(np.frombuffer(run, np.uint8) > 32)
+            first = skipped + np.arange(len(data)) * 4 // 3
+            yield layer.within(data, places[first], places[first + 1] + 1)
 
 
 def _stream(data: bytes, at: int) -> Iterator[tuple[bytes, int, bool]]:
@@ -158,7 +170,7 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
     yield from _unpacked(layer)
     for found in BASE64.finditer(layer.data):
         if layer.touches_new(*found.span()):
-            yield _base64(layer, *found.span())
+            yield from _base64(layer, *found.span())
     if ESCAPE.search(layer.data):
         yield _unescaped(layer)
 

@@ -43,6 +43,8 @@ BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{%d,}+(?:%b)*+|[A-Z
 ESCAPE = re.compile(rb"%(?:25)*([0-9A-Fa-f]{2})|\\(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 STREAM = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda]")
 UNPACKERS = {b"\x1f": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
+# May stand between the streams of one file.
+PADDING = re.compile(rb"\x00*")
 # A layer without any of these has neither secrets nor layers of its own.
 SIGNS = re.compile(b"|".join([b"(?i:%b)" % b"|".join(ASSIGN_HINTS), ACCESS.pattern, HEX.pattern, ESCAPE.pattern, STREAM.pattern, BASE64.pattern]))
 # Compressed data is fed in small pieces, so that what precedes a damaged place is scanned.
@@ -126,37 +128,40 @@ def _base64(layer: Layer, start: int, end: int) -> Iterator[Layer]:
             yield layer.within(data, places[first], places[first + 1] + 1)
 
 
-def _stream(data: bytes, at: int) -> Iterator[tuple[bytes, int, bool]]:
-    """The content of the compressed stream at ``at`` in pieces, each with the place reached and whether the stream ends there."""
-    unpacker = UNPACKERS[data[at:at + 1]]()
-    try:
-        while not unpacker.eof:
-            piece = data[at:at + FEED_BYTES] if getattr(unpacker, "needs_input", True) else b""
-            if not piece and getattr(unpacker, "needs_input", True):
-                return
-            at += len(piece)
-            content = unpacker.decompress(piece, PART_BYTES)
-            yield content, at - len(unpacker.unused_data), unpacker.eof
-    except (zlib.error, lzma.LZMAError, OSError, EOFError):
-        return
+def _streams(data: bytes, at: int) -> Iterator[tuple[bytes, int, bool]]:
+    """The content of the compressed streams that follow each other from ``at`` on, in pieces, each with the place reached and whether a stream ends there."""
+    while STREAM.match(data, at):
+        unpacker = UNPACKERS[data[at:at + 1]]()
+        try:
+            while not unpacker.eof:
+                piece = data[at:at + FEED_BYTES] if getattr(unpacker, "needs_input", True) else b""
+                if not piece and getattr(unpacker, "needs_input", True):
+                    return
+                at += len(piece)
+                content = unpacker.decompress(piece, PART_BYTES)
+                yield content, at - len(unpacker.unused_data), unpacker.eof
+        except (zlib.error, lzma.LZMAError, OSError, EOFError):
+            return
+        at = PADDING.match(data, at - len(unpacker.unused_data)).end()
 
 
 def _unpacked(layer: Layer) -> Iterator[Layer]:
-    """The content of the compressed streams in a layer, in parts; what can't be unpacked ends a stream."""
+    """The content of the compressed streams in a layer, in parts; streams that follow each other are one content, and what can't be unpacked ends it."""
     at = 0
     while found := STREAM.search(layer.data, at):
         start, at = found.span()
         if not layer.touches_new(start, at):
             continue
-        end = start
-        for _, end, ended in _stream(layer.data, start):
-            at = end if ended else at
+        end, sound = start, False
+        for _, end, ended in _streams(layer.data, start):
+            sound |= ended
+        at = end if sound else at
         if end == start:
             continue
         first, last = layer.span(start, end)
         place = np.array([first]), np.array([last])
         before, held, size = b"", [], 0
-        for content, reached, _ in _stream(layer.data, start):
+        for content, reached, _ in _streams(layer.data, start):
             held.append(content)
             size += len(content)
             if size >= PART_BYTES or reached == end:

@@ -2,9 +2,10 @@
 
 Archives are written and read by Spark's text source, so they may lie in any
 store that Spark reaches, and writes are committed as a whole.  A record is one
-row of text that ends in the line break Spark adds; when reading, the version
-line separates the rows.  A payload may hold that line too: a row that is shorter
-than its record's Content-Length is joined with those after it.  Compressed
+row of text that ends in the line break Spark adds; when reading, the beginning
+of a version line, whichever the version, separates the rows.  A payload may hold
+such a line too: a row that is shorter than its record's Content-Length is joined
+with those after it.  Compressed
 archives are read by one task each, so such records are never torn apart.
 
 Long records are written in segments.  To read them, the continuation records
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 VERSION = "WARC/1.1\r\n"
+#: Begins every record but the first of a file.
+SEPARATOR = "\nWARC/"
 SEGMENT_BYTES, CHUNK_BYTES = 32 << 10, 8 << 10
 #: Content that a task gathers before it hands rows on.
 BATCH_BYTES = 4 << 20
@@ -106,23 +109,44 @@ def write_pages(
     rows.mapInArrow(written, "value string").write.option("lineSep", "\n").option("compression", "gzip").text(path)
 
 
+def _record_bytes(data: bytes) -> int | None:
+    """The length of the record that ``data`` begins with, as its header states it; more than there is while the header has no end."""
+    head = data.find(b"\r\n\r\n")
+    if head < 0:
+        return len(data) + 1
+    length = re.search(rb"(?im)^content-length:\s*(\d+)", data[:head])
+    return head + 4 + int(length[1]) if length else None
+
+
 def _parts(rows: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
     """The records in the rows of one or more archives, each with its file; one that its file cuts short has no block."""
-    file, held = None, b""
+    separator = SEPARATOR.encode()
+    file, held, size, needed = None, [], 0, 0
     for name, row in rows:
         if name != file:
-            if held.strip():
-                yield _part(held, short=True)
-            file, held = name, b""
-        held = held + VERSION.encode() + row if held else row
-        head = held.find(b"\r\n\r\n")
-        if head < 0 or not (length := re.search(rb"(?im)^content-length:\s*(\d+)", held[:head])):
+            if held:
+                yield _part(separator.join(held), short=True)
+            file, held = name, []
+        size = size + len(separator) + len(row) if held else len(row)
+        held.append(row)
+        if len(held) > 1 and size < needed:
             continue
-        if len(held) >= head + 4 + int(length[1]):
-            yield _part(held[:head + 4 + int(length[1])])
-            held = b""
-    if held.strip():
-        yield _part(held, short=True)
+        data, held = separator.join(held), []
+        while data.strip():
+            needed = _record_bytes(data)
+            if needed is None:
+                yield _part(data, short=True)
+                break
+            if len(data) < needed:
+                held, size = [data], len(data)
+                break
+            yield _part(data[:needed])
+            # A record that no line break separates from this one is in the same row.
+            data = data[needed:].lstrip()
+            if not data.startswith(separator.strip()):
+                break
+    if held:
+        yield _part(separator.join(held), short=True)
 
 
 def _part(record: bytes, short: bool = False) -> tuple:
@@ -185,7 +209,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     the total length is wrong or a record or its framing ends early; the payload
     is then what is there.
     """
-    rows = spark.read.option("lineSep", VERSION).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
+    rows = spark.read.option("lineSep", SEPARATOR).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         names = [column.split()[0] for column in PART.split(", ")]

@@ -54,3 +54,20 @@ def test_foreign_and_damaged_records(spark, tmp_path):
     (tmp_path / "b.warc").write_bytes(segment("s", 2, b"bb") + record({"WARC-Type": "response", "WARC-Record-ID": "<plain>"}, b"HTTP/1.1 200 OK\r\nX: y\r\n\r\nbody"))
     found = {r.id: (r.payload and bytes(r.payload), r.complete) for r in read_records(spark, str(tmp_path)).collect()}
     assert found == {"i": (b"software: x", True), "b": (bytes(range(256)), True), "s": (b"aabbcc", True), "gap": (b"aacc", False), "cut": (b"", False), "plain": (b"body", True)}
+
+
+@pytest.mark.parametrize("version", ["WARC/1.0", "WARC/1.1", "WARC/0.18"])
+@pytest.mark.parametrize("end", [b"\r\n\r\n", b"\n", b""])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_every_version_is_read(spark, tmp_path, version, end, pack):
+    blocks = {"a": b"x", "b": b"line\n", "c": f"\n{version}\r\n".encode() * 1000, "d": b"", "e": b"last"}
+    records = [f"{version}\r\nWARC-Type: resource\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + end for name, block in blocks.items()]
+    (tmp_path / ("a.warc" + ".gz" * (pack is not bytes))).write_bytes(b"".join(map(pack, records)))
+    found = read_records(spark, str(tmp_path)).collect()
+    assert len(found) == len(blocks) and {r.id: bytes(r.payload) for r in found if r.complete} == blocks
+
+
+def test_records_after_one_without_a_length(spark, tmp_path):
+    """The first record is damaged on purpose."""
+    (tmp_path / "a.warc").write_bytes(b"WARC/1.0\r\nWARC-Record-ID: <a>\r\n\r\nx\r\n\r\nWARC/1.0\r\nWARC-Record-ID: <b>\r\nContent-Length: 1\r\n\r\ny\r\n\r\n")
+    assert {(r.id, r.complete) for r in read_records(spark, str(tmp_path)).collect()} == {("a", False), ("b", True)}

@@ -90,20 +90,24 @@ def write_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one
     with the largest id is a response and the others are revisits of it; shorter
     ones are all responses.  A null html is an empty payload.  Record ids are
-    ``urn:page:<id>``.  Rows that repeat both id and payload become equal records.
+    ``urn:page:<id>:<digest of URL and payload>``, so pages may share an id or have
+    none.  Rows that repeat all three become equal records.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     rows = rows.withColumn("sha1", F.sha1("html"))
-    latest = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha1").agg(F.max("id").alias("latest"), F.count("*").alias("pages")).where("pages > 1")
+    latest = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha1").agg(F.max(F.struct("id", "url")).alias("latest"), F.count("*").alias("pages")).where("pages > 1")
     rows = rows.join(latest.drop("pages"), "sha1", "left")
 
+    def record_key(page: object, url: str | None, sha1: str) -> str:
+        return f"urn:page:{page}:{hashlib.sha1(f'{sha1} {url}'.encode()).hexdigest()}"
+
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = []
             for page, url, sha1, html, latest in zip(*(batch[c].to_pylist() for c in ("id", "url", "sha1")), batch["html"].cast(pa.binary()).to_pylist(), batch["latest"].to_pylist()):
-                revisited = None if latest is None or latest == page else f"urn:page:{latest}"
+                revisited = None if latest is None or latest["id"] in (None, page) else record_key(latest["id"], latest["url"], sha1)
                 digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-                records += page_records(f"urn:page:{page}", url, date, digest, html, revisited, segment_bytes)
+                records += page_records(record_key(page, url, sha1), url, date, digest, html, revisited, segment_bytes)
             yield pa.record_batch([pa.array(records, pa.binary()).cast(pa.string())], names=["value"])
 
     rows.mapInArrow(written, "value string").write.option("lineSep", "\n").option("compression", "gzip").text(path)
@@ -252,7 +256,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def page_report(records: DataFrame) -> DataFrame:
     """What the records say of each archived page: page_id, payload_bytes, payload_digest, record_type, refers_to (a page id), complete."""
-    page = lambda column: F.expr(f"try_cast(substring_index({column}, ':', -1) as bigint)")
+    page = lambda column: F.expr(f"try_cast(split_part({column}, ':', 3) as bigint)")
     return records.select(
         page("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"), "complete"
     )

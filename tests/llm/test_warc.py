@@ -32,6 +32,23 @@ def test_pages_are_read_back(spark, tmp_path, least, segment):
     assert sorted(map(tuple, page_report(read_records(spark, str(tmp_path / "w"))).collect()), key=key) == sorted(expected(rows, least), key=key)
 
 
+def test_long_pages_that_share_an_id_or_have_none(spark, tmp_path):
+    rows = [(page, f"http://{host}", letter * 100_000) for page in (None, 7) for host, letter in (("a", "a"), ("b", "b"), ("c", "b"))]
+    write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"), DATE, min_revisit_bytes=10**9)
+    records = read_records(spark, str(tmp_path / "w"))
+    found = records.collect()
+    assert sorted((r.uri, bytes(r.payload).decode(), r.complete) for r in found) == sorted((url, html, True) for _, url, html in rows)
+    assert sorted(r.page_id or 0 for r in page_report(records).collect()) == [0, 0, 0, 7, 7, 7]
+
+
+def test_revisits_refer_to_a_record(spark, tmp_path):
+    rows = [(None, "http://n", "x"), (1, "http://a", "x"), (2, None, "x"), (2, "http://b", "x")]
+    write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"), DATE)
+    found = read_records(spark, str(tmp_path / "w")).collect()
+    referred = {r.refers_to for r in found if r.type == "revisit"}
+    assert len(found) == 4 and len(referred) == 1 and referred < {r.id for r in found if r.type == "response"}
+
+
 def test_empty_table(spark, tmp_path):
     write_pages(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"), DATE)
     assert read_records(spark, str(tmp_path / "w")).collect() == []

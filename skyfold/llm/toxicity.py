@@ -160,13 +160,15 @@ def fit_chain(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text_col
 
     ``labels`` says for ids whether their text is toxic (1 or 0).  Severe are
     those toxic texts that have more telling features than half of them.  Ids and
-    labels that are null are left out; of repeated ids, a toxic label counts.
+    labels that are null are left out; of repeated ids, a toxic label and the last
+    text in alphabetical order count.
     Without labelled texts nothing is toxic.
     """
     known = labels.where(f"`{id_col}` is not null and `{label_col}` is not null").groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
     # At most ``sample`` rows of two numbers.
     chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(sample))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+    texts = texts.groupBy("id", "toxic").agg(F.max("text").alias("text"))
     features = telling_features(texts)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

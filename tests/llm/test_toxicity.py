@@ -40,6 +40,14 @@ def test_held_out_accuracy(spark, chain):
     assert kept.columns == docs.columns and 990 <= kept.count() <= 1012
 
 
+def test_repeated_ids_count_once(spark, chain):
+    rows = [r[:2] for r in corpus(1500, 1)]
+    labels = spark.createDataFrame([(r[0], r[2]) for r in corpus(1500, 1)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows + [(1, text) for _, text in rows[1:2]] * 3000 + [(1, None)], "doc_id long, text string")
+    again = fit_chain(docs, labels)
+    assert again.features == chain.features and all(np.array_equal(a.weights, b.weights) for a, b in zip(again.models, chain.models))
+
+
 def test_later_categories_use_out_of_fold_probabilities():
     """The second category equals the first, which the texts predict, but has no feature of its own to tell."""
     rng = np.random.default_rng(0)

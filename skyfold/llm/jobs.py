@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfold.llm import bpe, decontaminate, exact_dedup, licenses, packing, secret_scan, simhash, toxicity, warc
+from skyfold.llm import bpe, decontaminate, exact_dedup, licenses, packing, phrases, secret_scan, simhash, toxicity, warc
 from skyfold.llm.tables import read_corpus
 from skyfold.llm.tokens import tokenizer_file
 from skyfold.session import new_work_dir
@@ -66,3 +66,8 @@ def token_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which of ``documents`` hold passages of the table ``benchmark``, and how many of their words."""
     return decontaminate.leak_report(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of ``documents`` whose words belong together most, for each language."""
+    return phrases.collocations(read_corpus(spark, folder, "documents"))

@@ -145,8 +145,8 @@ def revenue_by_class(tickets: DataFrame) -> DataFrame:
     return ranked(agg, "total_revenue", ["class"])
 
 
-def revenue_cube(tickets: DataFrame) -> DataFrame:
-    """Exact ticket pre-aggregate at (route, year, month, class) grain.
+def revenue_cube(tickets: DataFrame, *by: str) -> DataFrame:
+    """Exact ticket pre-aggregate at (route, year, month, class) grain, apart for each value of the columns ``by``.
 
     It has at most routes x months x classes rows however many tickets there are,
     and the three revenue outputs roll up from it exactly (decimal sums), so a
@@ -154,7 +154,7 @@ def revenue_cube(tickets: DataFrame) -> DataFrame:
     """
     dep = F.col("departure")
     return tickets.groupBy(
-        "route_code", F.year(dep).alias("year"), F.month(dep).alias("month"), "class"
+        *by, "route_code", F.year(dep).alias("year"), F.month(dep).alias("month"), "class"
     ).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("total_amount").alias("amount"),

@@ -3,6 +3,8 @@ object-store URIs alike."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
@@ -32,6 +34,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and time of modification of a file, or of all data files in a folder and those below it."""
+    fs, p = _fs(spark, path)
+    found, files = fs.listFiles(p, True), []
+    base = len(str(fs.getFileStatus(p).getPath().toString()))
+    while found.hasNext():
+        status = found.next()
+        name = str(status.getPath().toString())
+        if not any(part.startswith(("_", ".")) for part in name[base:].split("/")):
+            files.append((name, int(status.getLen()), int(status.getModificationTime())))
+    return sorted(files)
+
+
+def metadata_path(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark spells it in ``_metadata.file_path``."""
+    return re.sub("^file:/+", "file:/", str(_fs(spark, path)[1].toUri().toString()))
+
+
 def has_commit_marker(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, join(folder, COMMIT_MARKER))

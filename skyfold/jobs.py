@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import clean, dashboard, enrich, joins, metrics, profiling, ticket_reports
+from skyfold.operators import clean, dashboard, enrich, joins, metrics, network, profiling, ticket_reports
 from skyfold.plans import build, contracts
 from skyfold.rules import JOB_REFERENCE_DATE, RAW_TABLES, Rules
 from skyfold.session import new_work_dir
@@ -155,6 +155,23 @@ def reconcile_tickets_job(spark: SparkSession, root: str) -> DataFrame:
     return published(checked.where("size(problems) > 0"), "tickets_quarantined")
 
 
+# --- the flight network ----------------------------------------------------------
+
+def aircraft_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of flights that need the same aircraft at the same time."""
+    return network.aircraft_conflicts(clean.one_row_each(cleaned(spark, root, "flights"), "flight_id"))
+
+
+def fastest_connections_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest itinerary of up to three flights between any two airports, for each day of departure."""
+    return network.fastest_connections(master(spark, root))
+
+
+def airport_importance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every airport's weight in the flight network."""
+    return network.airport_importance(master(spark, root), cleaned(spark, root, "airports"))
+
+
 # --- cleaning ----------------------------------------------------------------
 
 def clean_missing_values_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfold.functions.dates import parse_date, parse_datetime
@@ -82,6 +83,12 @@ def clean_table(
     return out.dropDuplicates() if drop_duplicates else out
 
 
+def one_row_each(df: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``; where rows differ, each column takes its smallest value that isn't null."""
+    others = (F.min(qcol(c)).alias(c) for c in df.columns if c != key)
+    return df.groupBy(qcol(key)).agg(*others).select(*map(qcol, df.columns))
+
+
 def scan_clean_table(
     spark: SparkSession,
     path: str,

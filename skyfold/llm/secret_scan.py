@@ -6,11 +6,15 @@ worklist as layers of their own, which are scanned and unwrapped in the same way
 until nothing new appears.  URL and Unicode escapes are replaced in the whole
 layer at once, since a secret may be escaped in part only; of the result, just
 what touches a replaced escape is new.  A layer whose content was met before is
-skipped, so no cycle can keep the list busy.  Every layer remembers which bytes
-of the text each of its bytes came from, so a find in any depth is a span of the
-text itself.
+skipped, so no cycle can keep the list busy.  Every layer can tell which part of
+the text a part of it came from, so a find in any depth is a span of the text
+itself.
 
 Compressed layers are unpacked and scanned in overlapping parts of bounded size.
+A layer inside one that reaches beyond a part and its overlap is unpacked as a
+stream, in parts of its own, so neither its size nor its place matters.  Besides
+the text and its decoded copies, a scan holds some parts for each level of such
+layers.
 """
 
 from __future__ import annotations
@@ -21,7 +25,10 @@ import hashlib
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +48,7 @@ BASE64_CHARS = 19
 BASE64 = re.compile(rb"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{%d,}+(?:%b)*+|[A-Za-z0-9+/_-]++(?:%b)++)" % (BASE64_CHARS, *[rb"[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++"] * 2))
 # An escape whose first character is escaped itself, however often, is resolved in one go.
 ESCAPE = re.compile(rb"%(?:25)*([0-9A-Fa-f]{2})|\\(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+ESCAPE_BEGUN = re.compile(rb"[%\\][0-9A-Za-z]*\Z")
 STREAM = re.compile(rb"\x1f\x8b\x08|BZh[1-9]|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda]")
 UNPACKERS = {b"\x1f": lambda: zlib.decompressobj(31), b"x": zlib.decompressobj, b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
 # May stand between the streams of one file.
@@ -49,35 +57,26 @@ PADDING = re.compile(rb"\x00*")
 SIGNS = re.compile(b"|".join([b"(?i:%b)" % b"|".join(ASSIGN_HINTS), ACCESS.pattern, HEX.pattern, ESCAPE.pattern, STREAM.pattern, BASE64.pattern]))
 # Compressed data is fed in small pieces, so that what precedes a damaged place is scanned.
 FEED_BYTES = 256
-PART_BYTES, OVERLAP_BYTES = 16 << 20, 1 << 16
+PART_BYTES, OVERLAP_BYTES = 8 << 20, 1 << 16
+MAGIC_BYTES = 6
+URL_SAFE, BREAKS = bytes.maketrans(b"-_", b"+/"), b" \t\r\n"
+BASE64_LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_" + BREAKS
 
 SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 
 
+Place = Callable[[int, int], tuple[int, int]]
+
+
 class Layer(NamedTuple):
-    """Decoded content; ``starts`` and ``ends`` give for each byte its span in the text (one entry: the same for all).
+    """Decoded content; ``place`` gives for a span of it the span of the text that it stands for.
 
-    ``new`` marks the bytes that the layer around this one doesn't have (None: all).
+    ``touches_new`` tells whether a span has or adjoins bytes that the layer around this one doesn't have.
     """
 
     data: bytes
-    starts: np.ndarray
-    ends: np.ndarray
-    new: np.ndarray | None = None
-
-    def touches_new(self, start: int, end: int) -> bool:
-        return self.new is None or bool(self.new[max(0, start - 1):end + 1].any())
-
-    def span(self, start: int, end: int) -> tuple[int, int]:
-        if len(self.starts) == 1:
-            return int(self.starts[0]), int(self.ends[0])
-        return int(self.starts[start]), int(self.ends[end - 1])
-
-    def within(self, data: bytes, starts: list[int] | np.ndarray, ends: list[int] | np.ndarray) -> Layer:
-        """A layer decoded from this one, given the span here of each of its bytes."""
-        if len(self.starts) == 1:
-            return Layer(data, self.starts, self.ends)
-        return Layer(data, self.starts[np.asarray(starts)], self.ends[np.asarray(ends) - 1])
+    place: Place
+    touches_new: Callable[[int, int], bool] = lambda start, end: True
 
 
 def base_spans(data: bytes) -> Iterator[tuple[str, int, int]]:
@@ -94,38 +93,62 @@ def base_spans(data: bytes) -> Iterator[tuple[str, int, int]]:
         yield "hex", *found.span()
 
 
+def _character(escape: re.Match[bytes]) -> bytes:
+    """What an escape stands for."""
+    digits = escape[escape.lastindex]
+    return bytes.fromhex(digits.decode()) if len(digits) == 2 else chr(int(digits, 16)).encode("utf-8", "replace")
+
+
 def _unescaped(layer: Layer) -> Layer:
     """``layer`` with all its escapes replaced by the characters they stand for."""
-    # By turns what is between two escapes and what an escape stands for, each with its place in the layer.
-    parts, first, last, at = [], [], [], 0
+    data, at = bytearray(), 0
+    # For each escape its span in the layer and that of its character in the result.
+    spans = array("q")
     for found in ESCAPE.finditer(layer.data):
-        digits = found[found.lastindex]
-        value = bytes.fromhex(digits.decode()) if len(digits) == 2 else chr(int(digits, 16)).encode("utf-8", "replace")
-        parts += [layer.data[at:found.start()], value]
-        first += [at, found.start()]
-        last += [found.start(), found.end()]
-        at = found.end()
-    parts, first, last = [*parts, layer.data[at:]], [*first, at], [*last, len(layer.data)]
-    lengths = np.array([len(part) for part in parts])
-    new = np.repeat(np.arange(len(parts)) % 2 == 1, lengths)
-    inside = np.arange(len(new)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    starts = np.repeat(first, lengths) + np.where(new, 0, inside)
-    return layer.within(b"".join(parts), starts, np.where(new, np.repeat(last, lengths), starts + 1))._replace(new=new)
+        data += layer.data[at:found.start()]
+        made, at = len(data), found.end()
+        data += _character(found)
+        spans.extend((found.start(), at, made, len(data)))
+    data += layer.data[at:]
+    first, last, begun, ended = np.frombuffer(spans, np.int64).reshape(-1, 4).T
+
+    def before(place: int) -> tuple[int, bool]:
+        """The last escape that begins up to a place of the result, and whether the place is in its character."""
+        escape = int(np.searchsorted(begun, place, side="right")) - 1
+        return escape, escape >= 0 and place < ended[escape]
+
+    def outer(place: int, inside: np.ndarray) -> int:
+        escape, within = before(place)
+        return int(inside[escape]) if within else place + (int(last[escape] - ended[escape]) if escape >= 0 else 0)
+
+    def place(start: int, end: int) -> tuple[int, int]:
+        return layer.place(outer(start, first), outer(end - 1, last - 1) + 1)
+
+    def touches_new(start: int, end: int) -> bool:
+        escape, _ = before(end)
+        return escape >= 0 and ended[escape] > start - 1
+
+    return Layer(bytes(data), place, touches_new)
 
 
 def _base64(layer: Layer, start: int, end: int) -> Iterator[Layer]:
     """What a run of base64, line breaks aside, stands for when begun at each of its first four characters, as a name or path may precede it."""
     run = layer.data[start:end]
-    coded = run.translate(bytes.maketrans(b"-_", b"+/"), b" \t\r\n")
+    coded = run.translate(URL_SAFE, BREAKS)
     if len(coded) < BASE64_CHARS:
         return
+
+    def placed(skipped: int) -> Place:
+        def place(first: int, last: int) -> tuple[int, int]:
+            places = np.flatnonzero(np.frombuffer(run, np.uint8) > 32)[[skipped + first * 4 // 3, skipped + (last - 1) * 4 // 3 + 1]]
+            return layer.place(start + int(places[0]), start + int(places[1]) + 1)
+        return place
+
     for skipped in range(4):
         whole = len(coded) - ((len(coded) - skipped) % 4 == 1)
         data = base64.b64decode(coded[skipped:whole] + b"=" * ((skipped - whole) % 4))
         if SIGNS.search(data):
-            places = start + np.flatnonzero(np.frombuffer(run, np.uint8) > 32)
-            first = skipped + np.arange(len(data)) * 4 // 3
-            yield layer.within(data, places[first], places[first + 1] + 1)
+            yield Layer(data, placed(skipped))
 
 
 def _streams(data: bytes, at: int) -> Iterator[tuple[bytes, int, bool]]:
@@ -145,6 +168,116 @@ def _streams(data: bytes, at: int) -> Iterator[tuple[bytes, int, bool]]:
         at = PADDING.match(data, at - len(unpacker.unused_data)).end()
 
 
+def _from(chunks: Iterator[bytes], offset: int) -> Iterator[bytes]:
+    """``chunks`` without their first ``offset`` bytes."""
+    for chunk in chunks:
+        if offset < len(chunk):
+            yield chunk[offset:]
+        offset = max(0, offset - len(chunk))
+
+
+def _unescaped_stream(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """A stream with its escapes replaced."""
+    held = b""
+    for chunk in chunks:
+        data = held + chunk
+        unfinished = ESCAPE_BEGUN.search(data, max(0, len(data) - FEED_BYTES))
+        end = unfinished.start() if unfinished else len(data)
+        yield ESCAPE.sub(_character, data[:end])
+        held = data[end:]
+    yield ESCAPE.sub(_character, held)
+
+
+def _base64_stream(chunks: Iterator[bytes], skipped: int) -> Iterator[bytes]:
+    """What the base64 at the beginning of a stream stands for, but for its first characters."""
+    held = b""
+    for chunk in chunks:
+        run = chunk[:len(chunk) - len(chunk.lstrip(BASE64_LETTERS))]
+        coded = held + run.translate(URL_SAFE, BREAKS)
+        coded, skipped = coded[skipped:], max(0, skipped - len(coded))
+        whole = len(coded) & ~3
+        yield base64.b64decode(coded[:whole])
+        held = coded[whole:]
+        if len(run) < len(chunk):
+            break
+    if len(held) > 1:
+        yield base64.b64decode(held + b"=" * (-len(held) % 4))
+
+
+def _unpacked_stream(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of the compressed streams at the beginning of a stream."""
+    unpacker, waiting = None, b""
+    for chunk in chunks:
+        waiting += chunk
+        while waiting:
+            if unpacker is None:
+                waiting = waiting.lstrip(b"\x00")
+                if len(waiting) < MAGIC_BYTES:
+                    break
+                if not STREAM.match(waiting):
+                    return
+                unpacker = UNPACKERS[waiting[:1]]()
+            try:
+                content = unpacker.decompress(waiting[:FEED_BYTES], PART_BYTES)
+                waiting = waiting[FEED_BYTES:]
+                while not unpacker.eof and not getattr(unpacker, "needs_input", True):
+                    yield content
+                    content = unpacker.decompress(b"", PART_BYTES)
+            except (zlib.error, lzma.LZMAError, OSError, EOFError):
+                return
+            yield content
+            if unpacker.eof:
+                waiting, unpacker = unpacker.unused_data + waiting, None
+
+
+def _reaching_on(data: bytes) -> Iterator[tuple[int, Callable[[Iterator[bytes]], Iterator[bytes]]]]:
+    """Where layers begin that reach beyond ``data`` and its overlap with the next part, and how each is decoded."""
+    limit = len(data) - OVERLAP_BYTES
+    run = len(data.rstrip(BASE64_LETTERS))
+    if run <= limit:
+        yield from ((run, partial(_base64_stream, skipped=skipped)) for skipped in range(4))
+    at = 0
+    while (found := STREAM.search(data, at)) and found.start() <= limit:
+        end, ended = found.start(), False
+        for _, end, ended in _streams(data, found.start()):
+            pass
+        if end >= len(data) and not ended:
+            yield found.start(), _unpacked_stream
+        at = end if ended else found.end()
+
+
+def _parts(source: Callable[[], Iterator[bytes]], place: Place, around: frozenset[bytes] = frozenset()) -> Iterator[Layer]:
+    """The content of a stream in overlapping parts, and the parts of what reaches across them.
+
+    ``source`` opens the stream anew for each such layer.  ``around`` has digests
+    of the streams around this one, which end the search when one comes again.
+    """
+    data, offset, fresh, escaped, within = b"", 0, 0, False, around
+    for chunk in chain(source(), [None]):
+        if chunk is not None:
+            data += chunk
+            fresh += len(chunk)
+        if not fresh or chunk is not None and fresh < PART_BYTES:
+            continue
+        yield Layer(data, place)
+        if chunk is None and not offset:
+            return
+        if not offset:
+            digest = hashlib.sha256(data).digest()
+            if digest in around:
+                return
+            within = around | {digest}
+        if not escaped and ESCAPE.search(data):
+            escaped = True
+            yield from _parts(lambda: _unescaped_stream(source()), place, around)
+        if chunk is not None:
+            for start, decoded in _reaching_on(data):
+                if start or not offset:
+                    yield from _parts(lambda: decoded(_from(source(), offset + start)), place, within)
+            offset += len(data) - OVERLAP_BYTES
+            data, fresh = data[-OVERLAP_BYTES:], 0
+
+
 def _unpacked(layer: Layer) -> Iterator[Layer]:
     """The content of the compressed streams in a layer, in parts; streams that follow each other are one content, and what can't be unpacked ends it."""
     at = 0
@@ -156,18 +289,9 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
         for _, end, ended in _streams(layer.data, start):
             sound |= ended
         at = end if sound else at
-        if end == start:
-            continue
-        first, last = layer.span(start, end)
-        place = np.array([first]), np.array([last])
-        before, held, size = b"", [], 0
-        for content, reached, _ in _streams(layer.data, start):
-            held.append(content)
-            size += len(content)
-            if size >= PART_BYTES or reached == end:
-                part = b"".join([before, *held])
-                yield Layer(part, *place)
-                before, held, size = part[-OVERLAP_BYTES:], [], 0
+        if end > start:
+            span = layer.place(start, end)
+            yield from _parts(lambda: (content for content, _, _ in _streams(layer.data, start)), lambda *_: span)
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -187,20 +311,22 @@ def secret_spans(text: bytes) -> list[tuple[str, int, int]]:
     what they were decoded from.
     """
     found = set(base_spans(text))
-    places = np.arange(len(text) + 1) if ESCAPE.search(text) or BASE64.search(text) else None
-    if places is not None:
-        work, met = [unwrapped(Layer(text, places[:-1], places[1:]))], {hashlib.sha256(text).digest()}
+    if ESCAPE.search(text) or BASE64.search(text):
+        work, met = [unwrapped(Layer(text, lambda start, end: (start, end)))], set()
         while work:
             layer = next(work[-1], None)
             if layer is None:
                 work.pop()
-            elif (digest := hashlib.sha256(layer.data + b"%d" % layer.starts[0]).digest()) not in met:
+            elif layer.data and (digest := hashlib.sha256(b"%d:" % layer.place(0, 1)[0] + layer.data).digest()) not in met:
                 met.add(digest)
-                found |= {(DECODED + kind, *layer.span(start, end)) for kind, start, end in base_spans(layer.data) if layer.touches_new(start, end)}
+                found |= {(DECODED + kind, *layer.place(start, end)) for kind, start, end in base_spans(layer.data) if layer.touches_new(start, end)}
                 work.append(unwrapped(layer))
     if found and not text.isascii():
-        points = np.cumsum([0, *((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
-        found = {(kind, int(points[start]), int(points[end])) for kind, start, end in found}
+        points, before, count = {}, 0, 0
+        for place in sorted({place for _, *span in found for place in span}):
+            count += int(np.count_nonzero((np.frombuffer(text, np.uint8, place - before, before) & 0xC0) != 0x80))
+            points[place], before = count, place
+        found = {(kind, points[start], points[end]) for kind, start, end in found}
     order = {kind: n for n, kind in enumerate([*KINDS, *(DECODED + k for k in KINDS)])}
     return sorted(found, key=lambda span: (span[1], order[span[0]], span[2]))
 
@@ -208,8 +334,9 @@ def secret_spans(text: bytes) -> list[tuple[str, int, int]]:
 def find_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets") -> DataFrame:
     """``docs`` with an array of the secrets in each whole text: structs of kind, start and end (code points, end exclusive).
 
-    A null or empty text has an empty array.  All columns and rows stay.
+    A null or empty text has an empty array.  All rows stay, and all columns but one called ``name``, which is replaced.
     """
+    docs = docs.drop(name)
     names = docs.columns
     schema = T.StructType([*docs.schema.fields, T.StructField(name, T.ArrayType(SPAN))])
     at = names.index(text_col)

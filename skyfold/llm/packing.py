@@ -34,6 +34,8 @@ from skyfold.llm.tokens import WordIds, fragment_ids, shared_tokenizer
 SEQUENCE_TOKENS, END_ID = 2048, 1
 #: Tokens that the sources share out in one round.
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
+#: Tokens of deficits that a lane takes over at most where the shares are given.
+CARRIED_TOKENS = 4 * SEQUENCE_TOKENS
 PIECE = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -149,7 +151,8 @@ def pack(
 
     ``shares`` gives the target share of each source; sources that it doesn't
     name are packed when the others are through.  By default a source's target is
-    its share of all tokens.  A null text counts as empty and gives the end id
+    its share of all tokens.  Within a lane, given shares hold in every window until
+    a source runs out.  A null text counts as empty and gives the end id
     alone, null sources form one source, and repeated rows are packed each.
     """
     spark = docs.sparkSession
@@ -170,12 +173,22 @@ def pack(
     sent = F.coalesce(F.sum("tokens").over(before.partitionBy("source").orderBy("lane")), F.lit(0))
     # One row per lane: as many as there are shuffle partitions.
     through = counts.groupBy("lane").agg(F.sum("tokens").alias("all")).select("lane", F.coalesce(F.sum("all").over(before.orderBy("lane")), F.lit(0)).alias("all"))
+    deficit = share * F.col("all") - F.col("sent")
+    if shares is not None:
+        # What a source owes because another has run out isn't made up for, so a lane carries little.
+        deficit = F.greatest(F.least(deficit, share * CARRIED_TOKENS), -share * CARRIED_TOKENS)
     carried = counts.withColumn("sent", sent).join(through, "lane").join(totals, "source", "left").select(
-        "lane", "source", share.alias("share"), (share * F.col("all") - F.col("sent")).alias("deficit")
+        "lane", "source", share.alias("share"), deficit.alias("deficit")
     )
     rows = ready.withColumn("place", F.xxhash64("row")).unionByName(carried, allowMissingColumns=True)
+    rows = rows.repartitionById(lanes, F.col("lane"))
+    if shares is not None:
+        # A document comes when its source, sending no more than its share, would get to it, so that no source keeps others waiting.
+        sent = F.coalesce(F.sum("tokens").over(before.partitionBy("lane", "source").orderBy("place")), F.lit(0))
+        turns = (F.when(F.col("source") == source, sent / float(share)) for source, share in shares.items() if share)
+        rows = rows.withColumn("place", F.coalesce(*turns, sent.cast("double")))
     # Shares first; sources without one last, so that they needn't wait in memory.
-    rows = rows.repartitionById(lanes, F.col("lane")).sortWithinPartitions(F.col("share").isNull(), unnamed, "place")
+    rows = rows.sortWithinPartitions(F.col("share").isNull(), unnamed, "place")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, sequences = Mixer(), None

@@ -76,6 +76,29 @@ def test_the_end_needs_no_padding(tokens):
     assert all(n & (n - 1) == 0 for n in lengths.values())
 
 
+def test_given_shares_hold_in_every_window_until_a_source_runs_out(spark):
+    """Nine tenths of the tokens are in one source, which is to have half of each window."""
+    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    number = 60 * lanes
+    docs = spark.range(10 * number).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.hash("id") % 500 + 1500).cast("int")).alias("text"), F.when(F.col("id") < number, "b").otherwise("a").alias("source"))
+    windows, left = defaultdict(Counter), Counter()
+    for row in pack(docs, tokenizer_file(NAME), {"a": 1.0, "b": 1.0}).collect():
+        source = "b" if row.doc_id < number else "a"
+        lane, sequence = row.sequence_id >> 32, row.sequence_id & 0xFFFFFFFF
+        windows[lane, sequence * 2048 // WINDOW_TOKENS][source] += row.length
+        left[lane] += row.length * (source == "b")
+    assert len(left) == lanes
+    mixed = 0
+    for (lane, _), tokens in sorted(windows.items()):
+        left[lane] -= tokens["b"]
+        if left[lane] > 0:
+            mixed += 1
+            assert 0.45 < tokens["a"] / tokens.total() < 0.55
+        # In the last window with both, the rest of b is less than its share.
+        assert tokens["b"] < 0.55 * WINDOW_TOKENS
+    assert mixed >= lanes
+
+
 def test_given_shares_and_an_empty_table(spark):
     docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("a few words here").alias("text"), (F.col("id") % 3).alias("source"))
     assert pack(docs, tokenizer_file(NAME), {"0": 3.0, "1": 1.0}).agg(F.sum("length")).first()[0] == 1500

@@ -111,11 +111,12 @@ def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", id_col:
 
 
 def decode(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with a column ``decoded``: the text of each row's token ids, special tokens included.
+    """``encoded`` with a column ``decoded`` (an earlier one is replaced): the text of each row's token ids, special tokens included.
 
     Bytes that form no character become U+FFFD.  A null list gives an empty text.
     """
     shared = shared_tokenizer(encoded.sparkSession, tokenizer_json)
+    encoded = encoded.drop(DECODED.name)
     at = encoded.columns.index(ids_col)
     schema = T.StructType([*encoded.schema.fields, DECODED])
 

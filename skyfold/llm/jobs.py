@@ -46,7 +46,7 @@ def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_job(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
-    """How toxic each of ``documents`` is, learned from the table ``labels``: doc_id, p_severe, p_toxic, toxic."""
+    """How toxic each of ``documents`` is, learned from the table ``labels``: doc_id, p_quality, p_toxic, toxic."""
     docs = read_corpus(spark, folder, "documents")
     chain = toxicity.fit_chain(docs, read_corpus(spark, folder, "labels"))
     scored = toxicity.score(docs.select("doc_id", "text"), chain).drop("text")

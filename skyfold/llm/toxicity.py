@@ -38,7 +38,7 @@ def words(text: str | None) -> set[str]:
 
 def word_features(word: str) -> list[str]:
     """The word, and its first letters marked with a dash, since endings vary."""
-    return [word[:40], *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
+    return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
 
 
 class Sparse(NamedTuple):
@@ -155,40 +155,41 @@ def telling_features(sample: DataFrame, limit: int = FEATURES) -> dict[str, int]
     return {row.feature: n for n, row in enumerate(kept.select("feature").collect())}
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text_col: str = "text", id_col: str = "doc_id", label_col: str = "toxic") -> Chain:
-    """A chain of the categories ``severe`` and ``toxic``.
+def fit_chain(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text_col: str = "text", id_col: str = "doc_id") -> Chain:
+    """A chain of the categories in ``labels``, which has a column (1 or 0) for each besides the ids.
 
-    ``labels`` says for ids whether their text is toxic (1 or 0).  Severe are
-    those toxic texts that have more telling features than half of them.  Ids and
-    labels that are null are left out; of repeated ids, a toxic label and the last
-    text in alphabetical order count.
-    Without labelled texts nothing is toxic.
+    They are predicted in the order of the columns.  The last one is what the
+    chain is for: its features are looked for, and ids without it are left out, as
+    are null ids.  Other missing labels count as 0; of repeated ids, the larger
+    labels and the last text in alphabetical order count.  Without labelled texts
+    nothing is toxic.
     """
-    known = labels.where(f"`{id_col}` is not null and `{label_col}` is not null").groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
-    # At most ``sample`` rows of two numbers.
+    *earlier, last = (c for c in labels.columns if c != id_col)
+    known = labels.where(f"`{id_col}` is not null and `{last}` is not null").groupBy(F.col(id_col).alias("id")).agg(
+        F.max(last).cast("int").alias("toxic"), F.array(*(F.coalesce(F.max(c).cast("int"), F.lit(0)) for c in earlier)).cast("array<int>").alias("earlier")
+    )
+    # At most ``sample`` rows of a few numbers.
     chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(sample))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
-    texts = texts.groupBy("id", "toxic").agg(F.max("text").alias("text"))
+    texts = texts.groupBy("id", "toxic", "earlier").agg(F.max("text").alias("text"))
     features = telling_features(texts)
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownFeatures(features)
         for batch in batches:
             found = pa.array([known.of(t) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))
-            yield pa.record_batch([batch["id"], batch["toxic"], found], names=["id", "toxic", "features"])
+            yield pa.record_batch([batch["id"], batch["toxic"], batch["earlier"], found], names=["id", "toxic", "earlier", "features"])
 
-    schema = T.StructType([*texts.select("id", "toxic").schema.fields, T.StructField("features", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([*texts.select("id", "toxic", "earlier").schema.fields, T.StructField("features", T.ArrayType(T.IntegerType()))])
     rows = sorted(texts.mapInArrow(numbered, schema).collect(), key=lambda row: (row.id, row.features))
-    found = Sparse.of([row.features for row in rows])
-    toxic = np.array([row.toxic for row in rows], float)
-    telling = np.bincount(found.rows, minlength=found.count)
-    severe = toxic * (telling > (np.median(telling[toxic > 0]) if toxic.any() else 0))
-    return Chain.fit(features, found, {"severe": severe, "toxic": toxic})
+    values = np.array([[*row.earlier, row.toxic] for row in rows], float).reshape(-1, len(earlier) + 1)
+    return Chain.fit(features, Sparse.of([row.features for row in rows]), dict(zip([*earlier, last], values.T)))
 
 
 def score(docs: DataFrame, chain: Chain, text_col: str = "text", prefix: str = "p_") -> DataFrame:
-    """``docs`` with the probability of every category of ``chain`` (``p_severe``, ``p_toxic``), for whole texts."""
+    """``docs`` with the probability of every category of ``chain`` (``p_toxic`` and so on), for whole texts; columns of that name are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(chain)
+    docs = docs.drop(*(prefix + c for c in chain.categories))
     at = docs.columns.index(text_col)
     schema = T.StructType([*docs.schema.fields, *(T.StructField(prefix + c, T.DoubleType()) for c in chain.categories)])
 

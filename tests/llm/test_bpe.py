@@ -3,6 +3,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyfold.llm.bpe import cuts, decode, encode, fragments, round_trip
@@ -52,3 +53,9 @@ def test_encode_and_decode_apart(spark, library):
     found = decode(rows, tokenizer_file(NAME))
     assert found.columns == ["ids", "text", "decoded"]
     assert {row.text: row.decoded for row in found.collect()} == {"a": "é word", "b": "漢 字", "c": "\ufffd", "d": "", "e": ""}
+
+
+def test_an_earlier_column_of_decoded_text_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    ids = encode(docs, tokenizer_file(NAME)).withColumn("decoded", F.lit(0))
+    assert decode(ids, tokenizer_file(NAME)).select("doc_id", "decoded").first() == (1, "a b")

@@ -40,6 +40,20 @@ def test_held_out_accuracy(spark, chain):
     assert kept.columns == docs.columns and 990 <= kept.count() <= 1012
 
 
+def test_all_label_columns_are_categories(spark):
+    rows = corpus(900, 4)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], None if r[0] % 7 == 0 else 1 - r[2], r[2]) for r in rows], "doc_id long, quality int, toxic int")
+    chain = fit_chain(docs, labels)
+    assert chain.categories == ("quality", "toxic") and [len(m.dense) for m in chain.models] == [1, 2]
+    held_out = corpus(600, 5)
+    texts = spark.createDataFrame([(*r, 0.5) for r in held_out], "doc_id long, text string, label int, p_toxic double")
+    found = score(texts, chain).collect()
+    toxic = [r for r in found if r.label]
+    assert sum(r.p_toxic >= 0.5 for r in toxic) >= 0.9 * len(toxic)
+    assert sum(r.p_toxic >= 0.5 for r in found if not r.label) <= 0.02 * len(found)
+
+
 def test_repeated_ids_count_once(spark, chain):
     rows = [r[:2] for r in corpus(1500, 1)]
     labels = spark.createDataFrame([(r[0], r[2]) for r in corpus(1500, 1)], "doc_id long, toxic int")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.operators import clean, dashboard, enrich, joins, metrics, network, profiling, ticket_reports
+from skyfold.operators import clean, dashboard, dependencies, enrich, joins, metrics, network, profiling, ticket_reports, trends
 from skyfold.plans import build, contracts
 from skyfold.rules import JOB_REFERENCE_DATE, RAW_TABLES, Rules
 from skyfold.session import new_work_dir
@@ -172,6 +172,18 @@ def airport_importance_job(spark: SparkSession, root: str) -> DataFrame:
     return network.airport_importance(master(spark, root), cleaned(spark, root, "airports"))
 
 
+# --- changes of revenue, keys of a table ----------------------------------------
+
+def revenue_breaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The levels of each route's monthly revenue."""
+    return trends.revenue_breaks(tickets_clean(spark, root))
+
+
+def table_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """The keys of the flights table, and which of its columns determine others."""
+    return dependencies.table_keys(cleaned(spark, root, "flights"))
+
+
 # --- cleaning ----------------------------------------------------------------
 
 def clean_missing_values_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 On a cluster the shared folder is ``spark.checkpoint.dir`` (every executor can
 read it and it survives the loss of an executor).  A job reads that setting from
-the session; where it is unset, a folder under the session's warehouse serves,
-which the executors can reach as well.
+the session; where it is unset, a folder under the session's warehouse serves.
+On a cluster that must not be a local folder, since every machine would then write
+to its own disk.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_KEY, None)
     if configured:
         return configured
-    sc.setCheckpointDir(fs.join(spark.conf.get("spark.sql.warehouse.dir"), "_skyfold"))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not sc.master.startswith("local") and fs.is_local(spark, warehouse):
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all machines share; the warehouse {warehouse} is local to each")
+    sc.setCheckpointDir(fs.join(warehouse, "_skyfold"))
     return sc.getCheckpointDir()
 
 

@@ -16,6 +16,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` lies in the file system of the machine that looks there."""
+    return str(_fs(spark, path)[0].getUri().getScheme()) == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -14,8 +14,9 @@ Each micro-batch writes the complete current result via ``foreachBatch`` as a
 new version ``<output>/batch_id=<n>``; readers take the newest committed
 version, so they never see a half-written table.  Re-running a batch after a
 failure rewrites the same version, so a restart from the checkpoint neither
-loses nor double-counts a row.  Older versions written by the same running
-query are removed once a newer one has committed.
+loses nor double-counts a row.  A running query keeps its last ``KEPT_VERSIONS``
+versions and removes older ones of its own, so a result that was read stays
+readable for as many batches.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from skyfold.operators.clean import clean_table
 from skyfold.operators.metrics import label_route_revenue, ranked
 from skyfold.rules import DATE_COLUMNS_BY_TABLE, DATETIME_COLUMNS_BY_TABLE
+from skyfold.session import checkpoint
 from skyfold.sources import fs, parquet
 
 VERSION = "batch_id="
+KEPT_VERSIONS = 20
 
 KINDS = ("revenue_by_month", "revenue_by_class", "revenue_by_route")
 
@@ -93,7 +96,7 @@ def start_revenue_stream(
     """Start the stream that keeps ``kind`` current at ``output_path``.
 
     ``schema`` is the raw ticket schema (file streams need it up front).  Routes
-    are a fixed table read once; it is cached because every batch joins it.
+    are a fixed table read once and stored, because every batch joins it.
     With ``available_now`` the query processes every file present, in batches,
     and stops: a scheduled catch-up run with the same exactly-once progress.
     """
@@ -101,18 +104,17 @@ def start_revenue_stream(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     state = running_state(reader.parquet(source_dir), kind)
-    routes = routes_enriched.cache() if routes_enriched is not None else None
+    routes = checkpoint(routes_enriched) if routes_enriched is not None else None
 
     written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         path = fs.join(output_path, f"{VERSION}{batch_id}")
         finish(batch, kind, routes).write.mode("overwrite").parquet(path)
-        for old in [p for p in written if p != path]:
-            fs.delete(spark, old)
-            written.remove(old)
         if path not in written:
             written.append(path)
+        while len(written) > KEPT_VERSIONS:
+            fs.delete(spark, written.pop(0))
 
     writer = (
         state.writeStream.outputMode("complete")

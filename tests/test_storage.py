@@ -9,6 +9,7 @@ import pytest
 from skyfold.operators.clean import scan_clean_table
 from skyfold.plans.build import clean_raw_tables
 from skyfold.plans.contracts import missing_outputs, validate_output, validate_outputs
+from skyfold.session import shared_dir
 from skyfold.sources import fs, parquet
 
 
@@ -86,3 +87,12 @@ def test_tables_are_found_as_files_and_as_folders(spark, tmp_path):
     assert parquet.list_tables(spark, str(tmp_path)) == ["plain", "suffixed"]
     report, _ = clean_raw_tables(spark, str(tmp_path), str(tmp_path / "out"))
     assert {r.table: r.rows for r in report.collect()} == {"plain": 2, "suffixed": 3}
+
+
+def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
+    context = spark.sparkContext
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(context, "getConf", dict)
+    monkeypatch.setattr(context, "master", "spark://somewhere:7077")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(spark)

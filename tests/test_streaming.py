@@ -29,7 +29,10 @@ def _run(spark, kind, tmp_path):
         fs.copy_file(spark, fs.join(stage, name), fs.join(incoming, f"part{i}.parquet"))
     fs.write_bytes(spark, fs.join(incoming, ".keep"), b"")
     q = start_revenue_stream(spark, kind, incoming, schema, out, ckpt)
-    feed(0); q.processAllAvailable(); feed(1); q.processAllAvailable(); q.stop()
+    feed(0); q.processAllAvailable()
+    early = read_result(spark, out)
+    feed(1); q.processAllAvailable(); q.stop()
+    assert early.count() > 0  # a result stays readable while the stream goes on
     # Restart from the checkpoint: nothing is read twice, the new file is added.
     q = start_revenue_stream(spark, kind, incoming, schema, out, ckpt)
     q.processAllAvailable(); feed(2); q.processAllAvailable(); q.stop()

@@ -127,13 +127,14 @@ def start_revenue_stream(
     return writer.start()
 
 
-def latest_version(spark: SparkSession, output_path: str) -> str | None:
-    """Path of the newest committed result version under ``output_path``."""
+def latest_version(spark: SparkSession, output_path: str, before: int | None = None) -> str | None:
+    """Path of the newest committed result version under ``output_path``, of those from earlier batches than ``before`` if given."""
     versions = []
     for name in fs.list_names(spark, output_path):
         if name.startswith(VERSION) and name[len(VERSION):].isdigit():
             path = fs.join(output_path, name)
-            if fs.has_commit_marker(spark, path):
+            earlier = before is None or int(name[len(VERSION):]) < before
+            if earlier and fs.has_commit_marker(spark, path):
                 versions.append((int(name[len(VERSION):]), path))
     return max(versions)[1] if versions else None
 

@@ -11,6 +11,8 @@ template would begin.
 - A longer notice may have words added or missing, which moves the rest to a
   neighbouring diagonal.  Neighbouring diagonals with several votes are merged,
   and the span counts if it covers enough of the notice.
+
+Every match is verified: its words are compared with the template's.
 """
 
 from __future__ import annotations
@@ -65,8 +67,9 @@ def template_grams(spark: SparkSession, phrases: Mapping[str, str], notices: Map
             grams = gram_hashes(words(text.encode())).tolist()
             if not grams:
                 raise ValueError(f"a template needs {GRAM_WORDS} words at least: {text!r}")
-            rows += [(text, label, exact, len(grams), place, gram) for place, gram in enumerate(grams)]
-    return spark.createDataFrame(rows, "template string, label string, exact boolean, grams int, place int, gram long")
+            found = [word.decode() for word in words(text.encode())]
+            rows += [(text, label, exact, len(grams), place, gram, found[place:place + GRAM_WORDS]) for place, gram in enumerate(grams)]
+    return spark.createDataFrame(rows, "template string, label string, exact boolean, grams int, place int, known long, run array<string>")
 
 
 def license_spans(
@@ -86,15 +89,19 @@ def license_spans(
             grams = [gram_hashes(w) for w in found]
             ends = np.cumsum([0, *map(len, grams)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *grams]))
-            yield pa.record_batch([batch["row"], batch["id"], pa.array([len(w) for w in found], pa.int64()), lists], names=schema.names)
+            flat = pa.array([word for w in found for word in w], pa.binary()).cast(pa.string())
+            texts = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), flat)
+            yield pa.record_batch([batch["row"], batch["id"], texts, lists], names=schema.names)
 
-    schema = T.StructType([*slim.schema.fields[:2], T.StructField("n_words", T.LongType()), T.StructField("hashes", T.ArrayType(T.LongType()))])
+    schema = T.StructType([*slim.schema.fields[:2], T.StructField("words", T.ArrayType(T.StringType())), T.StructField("hashes", T.ArrayType(T.LongType()))])
     # A last run without a hash keeps texts in which nothing is found.
     runs = F.array_append("hashes", F.lit(None).cast("long"))
-    grams = slim.mapInArrow(hashed, schema).select("row", "id", "n_words", F.posexplode(runs).alias("at", "gram"))
+    grams = slim.mapInArrow(hashed, schema).select("row", "id", "words", F.posexplode(runs).alias("at", "gram"))
     # The templates are the caller's, a few words each, so they fit every task.
-    joined = grams.join(F.broadcast(template_grams(docs.sparkSession, phrases, notices)), "gram", "left")
-    votes = joined.where("template is not null or gram is null").groupBy(
+    # Equal hashes vote only if the words behind them are equal too.
+    same = (F.col("gram") == F.col("known")) & (F.slice("words", F.col("at") + 1, GRAM_WORDS) == F.col("run"))
+    joined = grams.join(F.broadcast(template_grams(docs.sparkSession, phrases, notices)), same, "left")
+    votes = joined.where("template is not null or gram is null").withColumn("n_words", F.size("words").cast("long")).groupBy(
         "row", "id", "n_words", "template", "label", "exact", "grams", (F.col("at") - F.col("place")).alias("diagonal")
     ).agg(F.collect_set("place").alias("places"))
 

@@ -1,6 +1,7 @@
 import random
 import re
 
+from skyfold.llm import licenses
 from skyfold.llm.licenses import NOTICES, PHRASES, license_report
 
 PARTS = ["gnu", "General", "PUBLIC", "license", "License.", "apache", "cc", "by", "BY-", "mit", "MIT-license", "é", "mité", "\n", "_", "42", "GNU General Public License", "CC BY"]
@@ -40,3 +41,13 @@ def test_notices_with_edits_are_found_and_chance_matches_are_not(spark):
     for i, label in enumerate(NOTICES):
         assert label in rows[i].labels.split(","), label
     assert rows[len(texts)].labels == "" and rows[len(texts)].score == 0
+
+
+def test_words_with_a_forged_hash_are_rejected(spark, monkeypatch):
+    """The templates get the hash of other words, as if the two collided."""
+    real = licenses.template_grams
+    forged = int(licenses.gram_hashes([b"plain", b"words"])[0])
+    monkeypatch.setattr(licenses, "template_grams", lambda *given: real(*given).selectExpr("template", "label", "exact", "grams", "place", f"{forged}L as known", "run"))
+    docs = spark.createDataFrame([(1, "some plain words, plain words")], "doc_id long, text string")
+    row = license_report(docs).first()
+    assert (row.n_words, row.n_base, row.labels) == (5, 0, "")

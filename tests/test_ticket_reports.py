@@ -109,3 +109,13 @@ def test_every_ticket_counts_once(spark, data_root):
     total = jobs.raw(spark, odd, "tickets").count()
     for job in (jobs.passenger_segments_job, jobs.airport_tax_impact_job):
         assert job(spark, odd).agg({"n_tickets": "sum"}).first()[0] == total
+
+
+def test_valid_and_quarantined_tickets_are_all_tickets(spark, sf0001, monkeypatch):
+    written, publish = {}, jobs.published
+    monkeypatch.setattr(jobs, "published", lambda df, name: written.setdefault(name, publish(df, name)))
+    quarantined = jobs.reconcile_tickets_job(spark, sf0001)
+    tickets = jobs.cleaned(spark, sf0001, "tickets")
+    both = written["tickets_valid"].unionByName(quarantined.drop("problems"))
+    assert quarantined.count() and both.count() == tickets.count()
+    assert both.exceptAll(tickets.select(both.columns)).isEmpty()

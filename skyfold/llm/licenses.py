@@ -41,6 +41,8 @@ NOTICES = {
 }
 #: Words by which two matches of one notice may be shifted, votes a diagonal needs, and the share of a notice that must be covered.
 SLACK_WORDS, MIN_VOTES, MIN_SHARE = 6, 2, 0.7
+#: Texts whose words are held at once.
+SLICE_ROWS = 500
 
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
@@ -84,7 +86,7 @@ def license_spans(
     slim = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             found = [words(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
             grams = [gram_hashes(w) for w in found]
             ends = np.cumsum([0, *map(len, grams)], dtype=np.int32)

@@ -82,9 +82,12 @@ def fold(rows: pa.Table, text: str, order: str) -> pa.Table:
         totals[entry] += copies[row]
         if rank < best[entry]:
             kept[entry], best[entry] = row, rank
-    out = rows.drop_columns([c for c in (DIGEST, COPIES) if c in rows.column_names]).take(pa.array(kept, pa.int64()))
-    out = out.append_column(DIGEST, pa.array([digests[row] for row in kept], pa.binary()))
-    return out.append_column(COPIES, pa.array(totals, pa.int64()))
+    out, counts = rows.take(pa.array(kept, pa.int64())), pa.array(totals, pa.int64())
+    if DIGEST in rows.column_names:
+        # Folded rows go into the same files as rows that still come, so they keep the schema to the letter.
+        at = rows.column_names.index(COPIES)
+        return out.set_column(at, rows.schema.field(at), counts)
+    return out.append_column(DIGEST, pa.array([digests[row] for row in kept], pa.binary())).append_column(COPIES, counts)
 
 
 def _deal(rows: pa.Table, level: int, files: list[pa.ipc.RecordBatchStreamWriter]) -> None:

@@ -65,6 +65,18 @@ def test_spilled_buckets_give_the_same_rows():
     assert sorted(found["id"].to_pylist()) == sorted(texts.index(t) for t in set(texts))
 
 
+def test_a_task_spills_while_more_batches_come(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat(concat('text number ', id % 700), 20) as text")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    try:
+        found = distinct_texts(docs, memory=20_000).select("doc_id", "copies").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(map(tuple, found)) == [(i, len(range(i, 3000, 700))) for i in range(700)]
+
+
 def test_equal_digests_do_not_make_copies():
     rows = pa.table({"id": [1, 2], "text": ["one", "two"], "digest": pa.array([b"\0" * 32] * 2, pa.binary()), "copies": [1, 1]})
     assert sum(t.num_rows for t in buckets(rows.to_batches(), "text", "id", 1)) == 2

@@ -16,11 +16,16 @@ def _pieces(length: Column, parts: int) -> list[tuple[Column, Column]]:
     return [(start, end - start) for start, end in zip(bounds, bounds[1:])]
 
 
+def _key(length: Column, piece: int, text: Column) -> Column:
+    """A short stand-in for a piece of a name of that length; equal pieces share it."""
+    return F.xxhash64(length, F.lit(piece), text)
+
+
 def _own_keys(name: Column, edits: int) -> Column:
     """The pieces of ``name``: one more than there may be edits, so that one of them is untouched."""
     length = F.length(name)
     return F.array(*(
-        F.struct(length.alias("length"), F.lit(i).alias("piece"), F.substring(name, start + 1, size).alias("text"))
+        _key(length, i, F.substring(name, start + 1, size))
         for i, (start, size) in enumerate(_pieces(length, edits + 1))
     ))
 
@@ -32,11 +37,19 @@ def _searched_keys(name: Column, edits: int) -> Column:
         length = F.length(name) - shorter
         for i, (start, size) in enumerate(_pieces(length, edits + 1)):
             for moved in range(-edits, edits + 1):
-                key = F.struct(length.alias("length"), F.lit(i).alias("piece"), F.substring(name, start + moved + 1, size).alias("text"))
+                key = _key(length, i, F.substring(name, start + moved + 1, size))
                 found.append(F.when((length > 0) & (start + moved >= 0) & (start + moved + size <= F.length(name)), key))
     return F.array_compact(F.array_distinct(F.array(*found)))
 
 
+def near_names(nodes: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Pairs (a, b) of nodes born on the same day whose names are at most ``max_edits`` edits apart; a pair may repeat."""
+    own = nodes.select("birth_date", F.explode(_own_keys(F.col("name"), max_edits)).alias("key"), F.col("node").alias("a"), F.col("name").alias("one"))
+    searched = nodes.select("birth_date", F.explode(_searched_keys(F.col("name"), max_edits)).alias("key"), F.col("node").alias("b"), F.col("name").alias("other"))
+    # Spark takes the searched pieces for no more rows than there are names and would broadcast them.
+    return own.join(searched.hint("merge"), ["birth_date", "key"]).where(F.col("a") != F.col("b")).where(F.levenshtein("one", "other", max_edits) >= 0).select("a", "b")
+
+
 def match_people(listings: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Give every listing the person it belongs to: listing, person (that person's smallest listing), n_listings.
 
@@ -49,9 +62,7 @@ def match_people(listings: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """
     named = listings.select("listing", "birth_date", F.lower(F.concat("firstnme", F.lit(" "), "lastname")).alias("name"))
     nodes = named.where("name is not null and birth_date is not null").groupBy("birth_date", "name").agg(F.min("listing").alias("node"))
-    own = nodes.select("birth_date", F.explode(_own_keys(F.col("name"), max_edits)).alias("key"), F.col("node").alias("a"), F.col("name").alias("one"))
-    searched = nodes.select("birth_date", F.explode(_searched_keys(F.col("name"), max_edits)).alias("key"), F.col("node").alias("b"), F.col("name").alias("other"))
-    near = own.join(searched, ["birth_date", "key"]).where(F.col("a") != F.col("b")).where(F.levenshtein("one", "other", max_edits) >= 0)
-    roots = connected_components(near.select("a", "b").distinct())
+    near = near_names(nodes, max_edits)
+    roots = connected_components(near.distinct())
     people = named.join(nodes, ["birth_date", "name"], "left").join(roots, "node", "left").select("listing", F.coalesce("root", "node", "listing").alias("person"))
     return people.join(people.groupBy("person").agg(F.count("*").alias("n_listings")), "person").select("listing", "person", "n_listings")

@@ -2,7 +2,7 @@
 import datetime as dt
 import random
 
-from skyfold.operators.people import match_people
+from skyfold.operators.people import match_people, near_names
 
 
 def edits(a, b):
@@ -38,3 +38,8 @@ def test_people_equal_comparing_all_pairs(spark):
     found = match_people(spark.createDataFrame(rows, "listing string, firstnme string, lastname string, birth_date date").repartition(4)).collect()
     assert sorted(map(tuple, found)) == sorted((a, p, members.count(p)) for a, p in person.items())
     assert 20 < len(set(members)) < 200
+
+
+def test_pieces_of_names_are_not_collected_on_the_driver(spark):
+    nodes = spark.range(1000).selectExpr("cast(id as string) as node", "date'1990-01-01' as birth_date", "concat('name ', id * 7919) as name")
+    assert "Broadcast" not in near_names(nodes)._jdf.queryExecution().executedPlan().toString()

@@ -9,7 +9,7 @@ Keys compare exactly.  A ratio is null where its divisor is null or 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.operators.enrich import enrich_airplanes, enrich_passengers
@@ -146,14 +146,13 @@ def ticket_problems(tickets: DataFrame, passengers: DataFrame, flights: DataFram
     - ``route_mismatch``: the flight is known, but not on the ticket's route
     - ``amount_mismatch``: the total isn't the sum of price and taxes
     """
-    repeated = tickets.groupBy("ticket_id").count().where("count > 1").select("ticket_id", F.lit(True).alias("_repeated"))
     people = passengers.select(F.col("id").alias("passenger_id"), F.lit(True).alias("_passenger")).distinct()
     flown = flights.groupBy("flight_id").agg(F.collect_set("route_code").alias("_flown"))
     known = routes.select("route_code", F.lit(True).alias("_route")).distinct()
-    joined = tickets.join(repeated, "ticket_id", "left").join(people, "passenger_id", "left")
+    joined = tickets.withColumn("_same_id", F.count(F.lit(1)).over(Window.partitionBy("ticket_id"))).join(people, "passenger_id", "left")
     joined = joined.join(flown, "flight_id", "left").join(known, "route_code", "left")
     checks = {
-        "conflicting_id": F.col("_repeated").isNotNull(),
+        "conflicting_id": F.col("_same_id") > 1,
         "unknown_passenger": F.col("_passenger").isNull(),
         "unknown_flight": F.col("_flown").isNull(),
         "unknown_route": F.col("_route").isNull(),

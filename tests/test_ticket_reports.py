@@ -104,6 +104,12 @@ def test_ticket_problems(spark):
     ]
 
 
+def test_tickets_are_shuffled_by_id_once(spark):
+    tickets = _tickets(spark).repartition("ticket_id").dropDuplicates()
+    plan = reports.ticket_problems(tickets, _passengers(spark), _flights(spark), _routes(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ticket_id") == 1
+
+
 def test_every_ticket_counts_once(spark, data_root):
     odd = f"{data_root}/odd"
     total = jobs.raw(spark, odd, "tickets").count()

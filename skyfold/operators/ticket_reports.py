@@ -34,17 +34,24 @@ def passenger_activity(passengers: DataFrame, tickets: DataFrame, rules: Rules =
     """Trips, spending and preferred cabin of every passenger, those without tickets included.
 
     ``top_class`` is in lower case; of equally frequent classes the first in the
-    alphabet counts.
+    alphabet counts.  Tickets are first added up by route and by class, so that no
+    task has to keep the routes or classes of a passenger.
     """
-    trips = tickets.where("passenger_id is not null").groupBy(F.col("passenger_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("n_tickets"),
-        F.count_distinct("route_code").alias("n_routes"),
-        sum0("total_amount").cast("double").alias("total_spent"),
-        F.min("departure").alias("first_departure"),
-        F.max("departure").alias("last_departure"),
-        F.mode(F.lower("class"), True).alias("top_class"),
+    sold = tickets.select(F.col("passenger_id").alias("id"), "route_code", F.lower("class").alias("class"), "total_amount", "departure").where("id is not null")
+    by_route = sold.groupBy("id", "route_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"), F.min("departure").alias("first"), F.max("departure").alias("last")
+    )
+    trips = by_route.groupBy("id").agg(
+        F.sum("n").alias("n_tickets"),
+        F.count("route_code").alias("n_routes"),
+        sum0("amount").cast("double").alias("total_spent"),
+        F.min("first").alias("first_departure"),
+        F.max("last").alias("last_departure"),
     )
-    return known_passengers(passengers, rules).join(trips, "id", "left").fillna(0, ["n_tickets", "n_routes", "total_spent"])
+    by_class = sold.where("class is not null").groupBy("id", "class").agg(F.count(F.lit(1)).alias("n"))
+    top = by_class.groupBy("id").agg(F.min(F.struct(-F.col("n"), "class"))["class"].alias("top_class"))
+    found = known_passengers(passengers, rules).join(trips, "id", "left").join(top, "id", "left")
+    return found.fillna(0, ["n_tickets", "n_routes", "total_spent"])
 
 
 def passenger_segments(passengers: DataFrame, tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -38,6 +38,8 @@ BLOCK_BYTES = 8 << 20
 #: Bits for each frequent run in the table of known runs, and the most it may have (64 MB).
 BITS_EACH, MOST_BITS = 32, 1 << 29
 SLICE_BITS = 1 << 15
+#: Makes every id of a document positive; more words than a text can have.
+ID_SHIFT, MOST_WORDS = (1 << 63) + 1, 10 ** 13
 
 SPACE, BREAK = b" \n"
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
@@ -199,8 +201,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
             yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], names=list(kinds))
 
     rows = slim.mapInArrow(cut_out, "lang string, words int, phrase string, n long, doc_id long, first_word long")
-    counted = rows.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "first_word")).alias("place"))
-    return counted.where((F.col("n") >= min_count) | (F.col("words") == 0)).select("lang", "words", "phrase", "n", "place.*")
+    # A place is a single number (0 for a document without id), so that tasks add up phrases without sorting all their rows.
+    place = F.expr(f"coalesce(cast(doc_id as decimal(20,0)) + {ID_SHIFT}, 0) * {MOST_WORDS} + first_word")
+    counted = rows.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), F.min(place).alias("place"))
+    return counted.where((F.col("n") >= min_count) | (F.col("words") == 0)).select(
+        "lang", "words", "phrase", "n", F.expr(f"cast(nullif(cast((place - place % {MOST_WORDS}) / {MOST_WORDS} as decimal(20,0)), 0) - {ID_SHIFT} as long) as doc_id"),
+        F.expr(f"cast(place % {MOST_WORDS} as long) as first_word"),
+    )
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, top: int = TOP, **columns: str) -> DataFrame:

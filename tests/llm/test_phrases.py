@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from skyfold.llm import phrases
-from skyfold.llm.phrases import as_block, collocations, phrase_counts
+from skyfold.llm.phrases import as_block, collocations, frequent_phrases, phrase_counts
 
 
 def plain(docs, min_count, longest, top):
@@ -66,3 +66,12 @@ def test_colliding_fingerprints_are_told_apart(monkeypatch):
         expected = Counter(tuple(words[i:i + size]) for i in range(len(words) - size + 1))
         found = [(tuple(words[at:at + size]), n) for at, n in phrase_counts(block, size, np.full(4096, 255, np.uint8))]
         assert len(found) == len(expected) and dict(found) == expected
+
+
+def test_places_of_phrases_with_any_id(spark, capsys):
+    ids = [-2**63, 2**63 - 1, 0, None]
+    frame = spark.createDataFrame([(i, f"l{n}", f"one, two w{n} w{n}") for n, i in enumerate(ids)], "doc_id long, lang string, text string")
+    found = frequent_phrases(frame, min_count=2)
+    assert sorted(tuple(r) for r in found.where("words > 0").collect()) == [(f"l{n}", 1, f"w{n}", 2, i, 2) for n, i in enumerate(ids)]
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out

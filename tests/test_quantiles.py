@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyfold.operators import quantiles
-from skyfold.operators.quantiles import exact_percentiles, percentile_summary
+from skyfold.operators.quantiles import column_percentiles, exact_percentiles, percentile_summary
 
 
 def brute(values, p):
@@ -81,3 +81,20 @@ def test_nan_ranks_above_every_number(spark):
     found = quantiles.percentile_summary(spark.createDataFrame(rows, "c string, v double"), ["c"], "v", {"q": 0.5})
     got = {r.c: r.q for r in found.collect()}
     assert (got["a"], got["c"], got["d"]) == (3.0, 0.5, None) and got["b"] != got["b"] and got["e"] != got["e"]
+
+
+def test_percentiles_of_columns_equal_brute_force(spark):
+    nan = float("nan")
+    rows = [(i * 7919 % 3001, 5.0 if i % 3 else i / 8, nan if i % 2 else float(i), None) for i in range(3001)]
+    tables = {"a": spark.createDataFrame(rows, "`x.y` long, most double, odd double, none double").repartition(4), "b": spark.range(4)}
+    probs = {"low": 0.0, "q": 0.3, "mid": 0.5, "high": 1.0}
+    # Tiny sketches and brackets force the rounds that narrow and widen.
+    found = column_percentiles(tables, probs, extra={"n": F.count}, k=8, salts=2, max_bracket=20).collect()
+    values = {("a", c): [r[i] for r in rows if r[i] is not None] for i, c in enumerate(("x.y", "most", "odd", "none"))} | {("b", "id"): range(4)}
+    assert {(r.table, r.column): r.n for r in found} == {key: len(v) for key, v in values.items()}
+    for r in found:
+        v = sorted(values[r.table, r.column], key=lambda x: (x != x, x))
+        for name, p in probs.items():
+            h = (len(v) - 1) * p
+            expected = (v[int(h)] + (h % 1 * (v[int(h) + 1] - v[int(h)]) if h % 1 else 0)) if v else None
+            assert r[name] == pytest.approx(expected, nan_ok=True)

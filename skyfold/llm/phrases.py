@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,9 @@ from skyfold.llm.tables import written
 LONGEST, MIN_COUNT, TOP = 5, 100, 2000
 NO_LANGUAGE = "und"
 #: Bytes of text that are worked on at once; a longer text is worked on alone.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Phrases that a task hands over at once.
+ROWS_AT_ONCE = 20_000
 #: Bits for each frequent run in the table of known runs, and the most it may have (64 MB).
 BITS_EACH, MOST_BITS = 32, 1 << 29
 SLICE_BITS = 1 << 15
@@ -131,7 +134,8 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[int],
     for batch in batches:
         groups: dict[str, tuple[list[int], list[bytes]]] = {}
         sizes: Counter[str] = Counter()
-        for doc_id, language, text in zip(*(batch[c].to_pylist() for c in ("id", "lang")), batch["text"].cast(pa.binary()).to_pylist()):
+        # Texts leave the batch one by one, so that there is no second copy of them all.
+        for doc_id, language, text in zip(*(batch[c].to_pylist() for c in ("id", "lang")), (text.as_py() for text in batch["text"].cast(pa.binary()))):
             if sizes[language] and sizes[language] + len(text) > BLOCK_BYTES:
                 yield language, *groups.pop(language)
                 sizes[language] = 0
@@ -170,14 +174,23 @@ def phrase_rows(language: str, ids: list[int], texts: list[bytes], longest: int,
     """Language, length, text, number and first place (id of the document and number of the word) of the known phrases; first the empty phrase, once for each word."""
     block = as_block(texts, language)
     yield language, 0, "", len(block.words), None, None
+    vocabulary = block.vocabulary.to_pylist()
     first_words = np.searchsorted(block.starts, np.cumsum([0, *(len(text) + 1 for text in texts[:-1])]))
     for size in range(1, longest + 1):
         for at, n in phrase_counts(block, size, table):
             document = int(np.searchsorted(first_words, at, side="right")) - 1
-            phrase = b" ".join(block.vocabulary[i].as_py() for i in block.words[at:at + size].tolist())
+            phrase = b" ".join(vocabulary[i] for i in block.words[at:at + size].tolist())
             yield language, size, phrase.decode(), n, ids[document], at - int(first_words[document])
 
 
+def phrase_batches(batches: Iterator[pa.RecordBatch], longest: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of ``phrase_rows`` for all documents, at most ROWS_AT_ONCE together."""
+    kinds = {"lang": pa.string(), "words": pa.int32(), "phrase": pa.string(), "n": pa.int64(), "doc_id": pa.int64(), "first_word": pa.int64()}
+    for block in blocks(batches):
+        for rows in batched(phrase_rows(*block, longest, table), ROWS_AT_ONCE):
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds.values())], names=list(kinds))
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``min_count`` times in a language: lang, words, phrase, n and where one is (doc_id, first_word).
 
@@ -193,14 +206,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     for part, sizes in ((1, (2,)), (2, tuple(range(3, longest + 1)))):
         found = found.union(written(frequent_runs(slim, sizes, part, known_runs(found), min_count), "runs"))
     known = known_runs(found)
-    kinds = {"lang": pa.string(), "words": pa.int32(), "phrase": pa.string(), "n": pa.int64(), "doc_id": pa.int64(), "first_word": pa.int64()}
-
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            columns = zip(*phrase_rows(*block, longest, known.value))
-            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], names=list(kinds))
-
-    rows = slim.mapInArrow(cut_out, "lang string, words int, phrase string, n long, doc_id long, first_word long")
+    rows = slim.mapInArrow(lambda batches: phrase_batches(batches, longest, known.value), "lang string, words int, phrase string, n long, doc_id long, first_word long")
     # A place is a single number (0 for a document without id), so that tasks add up phrases without sorting all their rows.
     place = F.expr(f"coalesce(cast(doc_id as decimal(20,0)) + {ID_SHIFT}, 0) * {MOST_WORDS} + first_word")
     counted = rows.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"), F.min(place).alias("place"))

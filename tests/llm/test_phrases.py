@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from skyfold.llm import phrases
 from skyfold.llm.phrases import as_block, collocations, frequent_phrases, phrase_counts
@@ -75,3 +76,14 @@ def test_places_of_phrases_with_any_id(spark, capsys):
     assert sorted(tuple(r) for r in found.where("words > 0").collect()) == [(f"l{n}", 1, f"w{n}", 2, i, 2) for n, i in enumerate(ids)]
     found.explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_phrases_are_handed_over_in_small_batches(monkeypatch):
+    monkeypatch.setattr(phrases, "ROWS_AT_ONCE", 50)
+    texts = [" ".join(f"w{i}" for i in range(start, start + 300)) for start in (0, 200)]
+    documents = pa.record_batch({"id": [1, 2], "lang": ["en", "en"], "text": texts})
+    found = list(phrases.phrase_batches(iter([documents]), 2, np.full(4096, 255, np.uint8)))
+    assert max(batch.num_rows for batch in found) == 50
+    counts = Counter({row["phrase"]: row["n"] for batch in found for row in batch.to_pylist() if row["words"]})
+    runs = [text.split() for text in texts]
+    assert counts == Counter(" ".join(words[i:i + size]) for words in runs for size in (1, 2) for i in range(len(words) - size + 1))
